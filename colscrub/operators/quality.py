@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colscrub.functions.rules import Rule, trimmed
-from colscrub.operators.table import col, positional, quote
+from colscrub.operators.table import col, positional
 from colscrub.operators.value_counts import by_column, raw_value_counts
 from colscrub.profiles import PLAYER_PROFILE
 
@@ -35,7 +35,26 @@ def rejected(raw: Column, rule: Rule) -> Column:
     return raw.isNotNull() & rule.clean(trimmed(raw)).isNull()
 
 
-def _columns_to_rows(one_row: DataFrame, fields: list[tuple[str, list[tuple[str, str]]]]) -> DataFrame:
+def reject_count_aggregates(
+    df: DataFrame, profile: Mapping[str, Rule] = PLAYER_PROFILE
+) -> tuple[DataFrame, list[Column], list[tuple[str, list[tuple[str, str]]]]]:
+    """The pieces of a per-column reject count: the positional frame, the
+    aggregate expressions (``rows`` and two counters per column) and the
+    layout that turns the one aggregated row into one row per column."""
+    bound, _, _, work = _bound(df, profile)
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for _, key, rule in bound:
+        raw = F.col(key)
+        aggs.append(F.count_if(raw.isNull()).alias(f"{key}_nulls"))
+        aggs.append(F.count_if(rejected(raw, rule)).alias(f"{key}_rejected"))
+    fields = [
+        (name, [("rows", "rows"), ("raw_nulls", f"{key}_nulls"), ("rejected", f"{key}_rejected")])
+        for name, key, _ in bound
+    ]
+    return work, aggs, fields
+
+
+def columns_to_rows(one_row: DataFrame, fields: list[tuple[str, list[tuple[str, str]]]]) -> DataFrame:
     """Turn a one-row frame of per-column results into one row per column.
 
     ``fields`` is ``[(column name, [(output name, source column), ...]), ...]``.
@@ -53,18 +72,8 @@ def reject_counts_by_column(df: DataFrame, profile: Mapping[str, Rule] = PLAYER_
     One scan and a global aggregation: each task folds its rows into
     2 counters per column, so only one small row per task is shuffled.
     """
-    bound, _, _, work = _bound(df, profile)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for _, key, rule in bound:
-        raw = F.col(key)
-        aggs.append(F.count_if(raw.isNull()).alias(f"{key}_nulls"))
-        aggs.append(F.count_if(rejected(raw, rule)).alias(f"{key}_rejected"))
-    totals = work.agg(*aggs)
-    fields = [
-        (name, [("rows", "rows"), ("raw_nulls", f"{key}_nulls"), ("rejected", f"{key}_rejected")])
-        for name, key, _ in bound
-    ]
-    return _columns_to_rows(totals, fields)
+    work, aggs, fields = reject_count_aggregates(df, profile)
+    return columns_to_rows(work.agg(*aggs), fields)
 
 
 def reject_rate_by_file(
