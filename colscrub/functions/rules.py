@@ -69,24 +69,25 @@ def trimmed(raw: Column) -> Column:
     return F.trim(raw)
 
 
-def _extract(t: Column, pattern: str, group: int = 1) -> Column:
-    """Capture group ``group`` of ``pattern`` in ``t``; '' when there is no match."""
-    return F.regexp_extract(t, pattern, group)
-
-
-def _nonempty(s: Column) -> Column:
-    return F.when(s != "", s)
-
-
 @dataclass(frozen=True)
 class Rule:
-    """Base class: ``clean`` maps the trimmed value ``t`` to its cleaned value."""
+    """Base class.
+
+    ``prepare`` turns the raw column into the value the rule works on (the
+    trimmed text for most rules); ``clean`` maps that value to the cleaned
+    value; ``derived`` adds extra output columns.  A table is cleaned in two
+    projections - all ``prepare`` expressions, then all ``clean`` ones - so
+    work shared by several outputs of a rule runs once per cell.
+    """
 
     # Spark type of the cleaned column.
     output_type = StringType()
     # True when the rule can turn a non-NULL raw value into NULL.
     can_reject = True
 
+    def prepare(self, raw: Column) -> Column:
+        return trimmed(raw)
+
     def clean(self, t: Column) -> Column:
         raise NotImplementedError
 
@@ -96,9 +97,9 @@ class Rule:
 
     def outputs(self, name: str, raw: Column) -> dict[str, Column]:
         """All output columns of the rule applied to ``raw`` under ``name``."""
-        t = trimmed(raw)
-        out = {name: self.clean(t)}
-        out.update(self.derived(name, t))
+        p = self.prepare(raw)
+        out = {name: self.clean(p).cast(self.output_type)}
+        out.update(self.derived(name, p))
         return out
 
 
@@ -131,9 +132,11 @@ class BoundedInt(Rule):
     output_type = IntegerType()
 
     def clean(self, t: Column) -> Column:
-        digits = _extract(t, rf"(?d)^([0-9]{{{self.min_digits},{self.max_digits}}})$")
-        n = digits.try_cast("int")
-        return F.when(n.between(self.lo, self.hi), n)
+        # The shape check is the only regular expression; the cast (which
+        # ignores a final line break) only runs on matching values.
+        shape = t.rlike(rf"(?d)^[0-9]{{{self.min_digits},{self.max_digits}}}$")
+        n = t.try_cast("int")
+        return F.when(shape & n.between(self.lo, self.hi), n)
 
 
 @dataclass(frozen=True)
@@ -150,10 +153,12 @@ class Integer(Rule):
 
     def clean(self, t: Column) -> Column:
         if self.signed:
-            pattern = r"(?d)^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$"
+            shape = r"(?d)^\s*[+-]?[0-9]+(?:\.[0-9]*)?\s*$"
         else:
-            pattern = r"(?d)^([0-9]+)(?:\.[0-9]*)?\s*$"
-        return _extract(t, pattern).try_cast("int")
+            shape = r"(?d)^[0-9]+(?:\.[0-9]*)?\s*$"
+        # Casting ignores surrounding whitespace; the text before the first
+        # dot is the signed integer part.
+        return F.when(t.rlike(shape), F.substring_index(t, ".", 1).try_cast("int"))
 
 
 @dataclass(frozen=True)
@@ -172,7 +177,7 @@ class Date(Rule):
 
 # "€", ASCII digits with at most one dot and at least one digit, then an
 # optional upper-case unit.
-MONEY_PATTERN = r"(?d)^€([0-9]+\.?[0-9]*|\.[0-9]+)([KM]?)$"
+MONEY_PATTERN = r"(?d)^€(?:[0-9]+\.?[0-9]*|\.[0-9]+)[KM]?$"
 
 
 @dataclass(frozen=True)
@@ -200,23 +205,27 @@ class Money(Rule):
         return FloatType() if self.rounding == "float32" else DoubleType()
 
     def clean(self, t: Column) -> Column:
-        number = _extract(t, MONEY_PATTERN, 1)
-        suffix = _extract(t, MONEY_PATTERN, 2)
         factors = MONEY_FACTORS[self.unit]
+        # Once the shape matched, dropping the currency sign, the unit and a
+        # final line break leaves the number.
+        number = F.translate(t, "€KM\n", "")
+
+        def by_unit(cast):
+            return (
+                F.when(t.contains("K"), cast(factors["K"]))
+                .when(t.contains("M"), cast(factors["M"]))
+                .otherwise(cast(factors[""]))
+            )
+
         if self.rounding == "exact":
             n = number.try_cast("decimal(24,6)")
-            factor = F.when(suffix == "K", F.lit(Decimal(factors["K"])).cast("decimal(10,6)"))
-            factor = factor.when(suffix == "M", F.lit(Decimal(factors["M"])).cast("decimal(10,6)"))
-            factor = factor.otherwise(F.lit(Decimal(factors[""])).cast("decimal(10,6)"))
-            return F.round(n * factor, 2).cast("double")
-        n = number.try_cast("float").cast("double")
-        factor = (
-            F.when(suffix == "K", F.lit(float(factors["K"])))
-            .when(suffix == "M", F.lit(float(factors["M"])))
-            .otherwise(F.lit(float(factors[""])))
-        )
-        scaled = (n * factor).cast("float").cast("double")
-        return F.round(scaled, 2).cast("float")
+            factor = by_unit(lambda f: F.lit(Decimal(f)).cast("decimal(10,6)"))
+            value = F.round(n * factor, 2).cast("double")
+        else:
+            n = number.try_cast("float").cast("double")
+            scaled = (n * by_unit(lambda f: F.lit(float(f)))).cast("float").cast("double")
+            value = F.round(scaled, 2).cast("float")
+        return F.when(t.rlike(MONEY_PATTERN), value)
 
 
 @dataclass(frozen=True)
@@ -256,20 +265,23 @@ class Measure(Rule):
     hi: int = 240
     output_type = DoubleType()
 
-    def clean(self, t: Column) -> Column:
-        pattern = rf"(?d)^([0-9]*)(?:\.([0-9]*))?{self.unit}$"
-        shape_ok = t.rlike(rf"(?d)^(?:[0-9]+\.?[0-9]*|\.[0-9]+){self.unit}$")
-        int_part = _extract(t, pattern, 1)
-        frac = _extract(t, pattern, 2)
-        whole = F.coalesce(_nonempty(int_part).try_cast("int"), F.when(int_part == "", F.lit(0)))
-        frac_nonzero = frac.rlike("[1-9]")
-        in_range = (whole >= self.lo) & (
-            (whole < self.hi) | ((whole == self.hi) & ~frac_nonzero)
-        )
+    def prepare(self, raw: Column) -> Column:
+        """The number as text (digits and at most one dot), or NULL when the
+        value is not a number directly followed by the unit."""
+        t = trimmed(raw)
+        shape = t.rlike(rf"(?d)^(?:[0-9]+\.?[0-9]*|\.[0-9]+){re.escape(self.unit)}$")
+        return F.when(shape, F.translate(t, self.unit + "\n", ""))
+
+    def clean(self, number: Column) -> Column:
+        int_part = F.substring_index(number, ".", 1)
+        frac = F.when(number.contains("."), F.substring_index(number, ".", -1)).otherwise(F.lit(""))
+        whole = F.when(int_part == "", F.lit(0)).otherwise(int_part.try_cast("int"))
+        frac_nonzero = F.translate(frac, "0", "") != ""
+        in_range = (whole >= self.lo) & ((whole < self.hi) | ((whole == self.hi) & ~frac_nonzero))
         # Half-up rounding to 2 places only depends on the first 3 decimals.
         three = F.concat(whole.cast("string"), F.lit("."), F.rpad(frac, 3, "0"))
         value = F.round(three.try_cast("decimal(12,3)"), 2).cast("double")
-        return F.when(shape_ok & in_range, value)
+        return F.when(in_range, value)
 
 
 @dataclass(frozen=True)
@@ -285,24 +297,25 @@ class YearRange(Rule):
     separator: str = "~"
     can_reject = False
 
-    def _compact(self, t: Column) -> Column:
-        return F.regexp_replace(t, r'["\s]', "")
+    def prepare(self, raw: Column) -> Column:
+        """The compact text, shared by all three outputs."""
+        return F.regexp_replace(trimmed(raw), r'["\s]', "")
 
-    def clean(self, t: Column) -> Column:
-        return self._compact(t)
+    def clean(self, s: Column) -> Column:
+        return s
 
-    def derived(self, name: str, t: Column) -> dict[str, Column]:
-        s = self._compact(t)
-        sep = re.escape(self.separator)
-        other = f"[^{sep}]*"
-        start = _extract(s, rf"^([0-9]{{1,4}}){sep}{other}\z")
-        end = _extract(s, rf"^{other}{sep}([0-9]{{1,4}})\z")
+    def derived(self, name: str, s: Column) -> dict[str, Column]:
+        parts = F.split(s, re.escape(self.separator), -1)
+        two = F.size(parts) == 2
 
         def first_of_january(year: Column) -> Column:
-            y = F.nullif(year.try_cast("int"), F.lit(0))
-            return F.make_date(y, F.lit(1), F.lit(1))
+            y = F.when(two & year.rlike("^[0-9]{1,4}$"), year.try_cast("int"))
+            return F.make_date(F.nullif(y, F.lit(0)), F.lit(1), F.lit(1))
 
-        return {f"{name}_start": first_of_january(start), f"{name}_end": first_of_january(end)}
+        return {
+            f"{name}_start": first_of_january(F.get(parts, 0)),
+            f"{name}_end": first_of_january(F.get(parts, 1)),
+        }
 
 
 @dataclass(frozen=True)

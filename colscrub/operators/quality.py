@@ -14,12 +14,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colscrub.functions.rules import Rule, trimmed
+from colscrub.functions.rules import Rule
 from colscrub.operators.table import col, positional
 from colscrub.operators.value_counts import by_column, raw_value_counts
 from colscrub.profiles import PLAYER_PROFILE
 
 
+# Columns per narrow chunk in the per-column reports.
+CHUNK_COLUMNS = 8
+
+
+def chunks(items: list, size: int = CHUNK_COLUMNS) -> list[list]:
+    return [items[i: i + size] for i in range(0, len(items), size)]
+
+
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _bound(df: DataFrame, profile: Mapping[str, Rule]):
     """(name, key, rule) for each input column that has a rule, plus the
     positional frame."""
@@ -32,7 +44,7 @@ def rejected(raw: Column, rule: Rule) -> Column:
     """True when ``rule`` turns a non-NULL ``raw`` value into NULL."""
     if not rule.can_reject:
         return F.lit(False)
-    return raw.isNotNull() & rule.clean(trimmed(raw)).isNull()
+    return raw.isNotNull() & rule.clean(rule.prepare(raw)).isNull()
 
 
 def reject_count_aggregates(
@@ -69,11 +81,17 @@ def columns_to_rows(one_row: DataFrame, fields: list[tuple[str, list[tuple[str,
 def reject_counts_by_column(df: DataFrame, profile: Mapping[str, Rule] = PLAYER_PROFILE) -> DataFrame:
     """Per column with a rule: ``rows`` (all rows), ``raw_nulls`` and ``rejected``.
 
-    One scan and a global aggregation: each task folds its rows into
-    2 counters per column, so only one small row per task is shuffled.
+    The columns are counted in narrow chunks, each a global aggregation over
+    only its own columns: a columnar scan reads every column once overall,
+    each task folds its rows into two counters per column, and the generated
+    code of every stage stays small enough to be compiled to machine code.
     """
-    work, aggs, fields = reject_count_aggregates(df, profile)
-    return columns_to_rows(work.agg(*aggs), fields)
+    bound = [c for c in df.columns if c in profile]
+    parts = []
+    for chunk in chunks(bound):
+        work, aggs, fields = reject_count_aggregates(df.select(*[col(c) for c in chunk]), profile)
+        parts.append(columns_to_rows(work.agg(*aggs), fields))
+    return union_all(parts)
 
 
 def reject_rate_by_file(
@@ -98,19 +116,26 @@ def reject_rate_by_file(
 
 
 def rejected_value_counts(df: DataFrame, profile: Mapping[str, Rule] = PLAYER_PROFILE) -> DataFrame:
-    """``(column_name, raw, rows)`` for every distinct rejected raw value."""
-    bound, _, _, work = _bound(df, profile)
-    rejecting = [(name, key, rule) for name, key, rule in bound if rule.can_reject]
-    picked = work.select(
-        *[F.when(rejected(F.col(key), rule), F.col(key)).alias(key) for _, key, rule in rejecting]
-    )
-    keys = [key for _, key, _ in rejecting]
-    long = picked.unpivot(ids=[], values=keys, variableColumnName="key", valueColumnName="raw")
-    counts = long.where(F.col("raw").isNotNull()).groupBy("key", "raw").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    name_of = F.create_map(*[x for name, key, _ in rejecting for x in (F.lit(key), F.lit(name))])
-    return counts.select(name_of[F.col("key")].alias("column_name"), "raw", "rows")
+    """``(column_name, raw, rows)`` for every distinct rejected raw value.
+
+    Rejected cells are unpivoted chunk by chunk (see
+    :func:`reject_counts_by_column`) and counted with one hash aggregation,
+    partial on the map side.
+    """
+    bound = [c for c in df.columns if c in profile and profile[c].can_reject]
+    parts = []
+    for chunk in chunks(bound):
+        sub, _, _, work = _bound(df.select(*[col(c) for c in chunk]), profile)
+        picked = work.select(
+            *[F.when(rejected(F.col(key), rule), F.col(key)).alias(key) for _, key, rule in sub]
+        )
+        keys = [key for _, key, _ in sub]
+        name_of = F.create_map(*[x for name, key, _ in sub for x in (F.lit(key), F.lit(name))])
+        long = picked.unpivot(ids=[], values=keys, variableColumnName="key", valueColumnName="raw")
+        parts.append(
+            long.where(F.col("raw").isNotNull()).select(name_of[F.col("key")].alias("column_name"), "raw")
+        )
+    return union_all(parts).groupBy("column_name", "raw").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def top_rejected_values(
@@ -166,9 +191,9 @@ def money_rounding_differences(
     non-NULL and differ as 2-decimal amounts."""
     counts = raw_value_counts(df, exact)
     cn = F.col("column_name")
-    t = trimmed(F.col("raw"))
-    e = by_column(cn, exact, lambda r: r.clean(t).cast(r.output_type))
-    f = by_column(cn, float32, lambda r: r.clean(t).cast(r.output_type))
+    raw = F.col("raw")
+    e = by_column(cn, exact, lambda r: r.clean(r.prepare(raw)).cast(r.output_type))
+    f = by_column(cn, float32, lambda r: r.clean(r.prepare(raw)).cast(r.output_type))
     out = counts.select("column_name", "raw", e.alias("exact"), f.alias("float32"), "rows")
     differ = F.col("exact").cast("decimal(38,2)") != F.col("float32").cast("decimal(38,2)")
     return out.where(F.col("exact").isNotNull() & F.col("float32").isNotNull() & differ)

@@ -1,8 +1,9 @@
 """Table-level operators: project a column, clean one column, clean a table.
 
-Cleaning a table compiles the whole profile into two adjacent projections
-(trim, then clean) over the input - no shuffle, no Python on the executors and
-a plan whose depth does not grow with the number of columns.
+Cleaning a table compiles the whole profile into two adjacent projections -
+each rule's ``prepare`` (usually a trim), then its ``clean`` - over the input:
+no shuffle, no Python on the executors and a plan whose depth does not grow
+with the number of columns.
 
 Column names are handled positionally: the input is first renamed to ``c0``,
 ``c1``, ... so that names with dots, spaces, backticks, or names that differ
@@ -18,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colscrub.functions.rules import Rule, trimmed
+from colscrub.functions.rules import Rule
 from colscrub.profiles import PLAYERS
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ def select_column(df: DataFrame, name: str) -> DataFrame:
 def _plan_outputs(
     names: list[str], keys: list[str], profile: Mapping[str, Rule], only: set[str] | None = None
 ) -> tuple[list[Column], list[Column]]:
-    """Trim projection and clean projection over a positional frame."""
+    """Prepare projection and clean projection over a positional frame."""
     trim_cols: list[Column] = []
     kept: list[tuple[str, Column]] = []
     derived: dict[str, Column] = {}
@@ -58,7 +59,7 @@ def _plan_outputs(
             trim_cols.append(F.col(key))
             kept.append((name, F.col(key)))
             continue
-        trim_cols.append(trimmed(F.col(key)).alias(key))
+        trim_cols.append(rule.prepare(F.col(key)).alias(key))
         t = F.col(key)
         kept.append((name, rule.clean(t).cast(rule.output_type)))
         derived.update(rule.derived(name, t))

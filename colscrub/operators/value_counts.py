@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colscrub.functions.rules import Rule, trimmed
+from colscrub.functions.rules import Rule
 from colscrub.operators.table import positional
 
 
@@ -69,15 +69,13 @@ def rule_value_counts(
     """
     counts = raw_value_counts(df, bindings)
     cn = F.col("column_name")
-    t = trimmed(F.col("raw"))
+    raw = F.col("raw")
     first = next(iter(bindings.values()))
-    output_names = list(first.outputs(cleaned_name, F.col("raw")))
+    output_names = list(first.outputs(cleaned_name, raw))
     outputs = []
     for out in output_names:
         def build(rule: Rule, out=out) -> Column:
-            if out == cleaned_name:
-                return rule.clean(t).cast(rule.output_type)
-            return rule.derived(cleaned_name, t)[out]
+            return rule.outputs(cleaned_name, raw)[out]
 
         outputs.append(by_column(cn, bindings, build).alias(out))
     return counts.select("column_name", "raw", *outputs, "rows")

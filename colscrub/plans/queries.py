@@ -32,6 +32,7 @@ from colscrub.functions.rules import (
 from colscrub.operators import quality, stats
 from colscrub.operators.table import clean_table, select_column
 from colscrub.operators.value_counts import rule_value_counts
+from colscrub.sources.tables import read_table
 from colscrub.profiles import (
     DATE_COLUMNS,
     MILLIONS_COLUMNS,
@@ -48,13 +49,11 @@ from colscrub.profiles import (
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def player_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "player_rows")
+def player_rows(spark: SparkSession, folder: str, spread_rows: bool = True) -> DataFrame:
+    """The raw feed rows.  Row-level jobs spread an under-split scan over the
+    cores; column-chunked reports (which already run one branch per chunk of
+    columns) read it as scanned."""
+    return read_table(spark, folder, "player_rows", spread_rows)
 
 
 def _bind(columns, rule: Rule) -> dict[str, Rule]:
@@ -68,10 +67,10 @@ def _values(spark, folder, bindings, cleaned_name="cleaned") -> DataFrame:
 # --- whole-table jobs -------------------------------------------------------
 
 
-def clean_players(spark: SparkSession, folder: str) -> DataFrame:
+def clean_players(spark: SparkSession, folder: str, spread_rows: bool = True) -> DataFrame:
     """The cleaned player table: 79 cleaned columns, file_name, and the
     contract start and end dates."""
-    return clean_table(player_rows(spark, folder), PLAYERS)
+    return clean_table(player_rows(spark, folder, spread_rows), PLAYERS)
 
 
 def select_full_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +162,7 @@ def weight_kg(spark, folder):
 
 
 def reject_counts_by_column(spark, folder):
-    return quality.reject_counts_by_column(player_rows(spark, folder), PLAYER_PROFILE)
+    return quality.reject_counts_by_column(player_rows(spark, folder, spread_rows=False), PLAYER_PROFILE)
 
 
 def reject_rate_by_file(spark, folder):
@@ -171,7 +170,7 @@ def reject_rate_by_file(spark, folder):
 
 
 def top_rejected_values(spark, folder):
-    return quality.top_rejected_values(player_rows(spark, folder), PLAYER_PROFILE, k=10)
+    return quality.top_rejected_values(player_rows(spark, folder, spread_rows=False), PLAYER_PROFILE, k=10)
 
 
 def repeated_ids_per_version(spark, folder):
@@ -188,8 +187,8 @@ def money_rounding_differences(spark, folder):
 
 
 def column_profile(spark, folder):
-    return stats.column_profile(clean_players(spark, folder))
+    return stats.column_profile(clean_players(spark, folder, spread_rows=False))
 
 
 def approx_column_profile(spark, folder):
-    return stats.approx_column_profile(clean_players(spark, folder))
+    return stats.approx_column_profile(clean_players(spark, folder, spread_rows=False))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from colscrub.profiles import GENERIC_RULES, PLAYER_COLUMNS
+from colscrub.sources.tables import read_table
 
 BOM = "\ufeff"
 # Records per Arrow batch handed back to Spark; bounds the memory a large
@@ -156,7 +157,7 @@ def header_check(
 
 
 def read_csv_texts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/csv_texts.parquet")
+    return read_table(spark, folder, "csv_texts")
 
 
 def header_check_query(spark: SparkSession, folder: str) -> DataFrame:
