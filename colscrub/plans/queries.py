@@ -30,7 +30,7 @@ from colscrub.functions.rules import (
     Rule,
 )
 from colscrub.operators import quality, stats
-from colscrub.operators.table import clean_table, select_column
+from colscrub.operators.table import clean_column, clean_table, select_column
 from colscrub.operators.value_counts import rule_value_counts
 from colscrub.sources.tables import read_table
 from colscrub.profiles import (
@@ -73,6 +73,19 @@ def clean_players(spark: SparkSession, folder: str, spread_rows: bool = True) ->
     return clean_table(player_rows(spark, folder, spread_rows), PLAYERS)
 
 
+def clean_value_column(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table with only ``value`` cleaned (millions of euros); every
+    other column stays as delivered."""
+    return clean_column(player_rows(spark, folder), "value")
+
+
+def clean_players_float32_money(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned player table with a profile override: euro amounts
+    computed in 32-bit float arithmetic, for parity with outputs produced
+    that way."""
+    return clean_table(player_rows(spark, folder), PLAYERS_FLOAT32)
+
+
 def select_full_name(spark: SparkSession, folder: str) -> DataFrame:
     """The raw full_name column, untouched."""
     return select_column(player_rows(spark, folder), "full_name")

@@ -9,7 +9,11 @@ from colscrub.plans import queries
 from colscrub.plans.oracle import sql_texts
 from oracle_compare import assert_same
 
-JOBS = {"select_column": queries.select_full_name}
+JOBS = {
+    "select_column": queries.select_full_name,
+    "clean_table": queries.clean_players,
+    "clean_column": queries.clean_value_column,
+}
 SQL = sql_texts()
 
 
