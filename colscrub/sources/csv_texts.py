@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from colscrub.profiles import GENERIC_RULES, PLAYER_COLUMNS
+from colscrub.operators.table import clean_table
+from colscrub.profiles import GENERIC_RULES, PLAYER_COLUMNS, PLAYERS
 from colscrub.sources.tables import read_table
 
 BOM = "\ufeff"
@@ -168,3 +169,9 @@ def header_check_query(spark: SparkSession, folder: str) -> DataFrame:
 def read_players_csv_query(spark: SparkSession, folder: str) -> DataFrame:
     """Raw player rows of every uploaded CSV file."""
     return read_players_csv(read_csv_texts(spark, folder))
+
+
+def clean_uploads_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every uploaded CSV file parsed by its own header and cleaned by the
+    player profile: one typed row per data record."""
+    return clean_table(read_players_csv(read_csv_texts(spark, folder)), PLAYERS)
