@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in :mod:`colscrub.plans.queries`.
+"""Expected-result SQL for the jobs in :mod:`colscrub.plans.queries`.
 
 Each ``sql/<job>.sql`` file states, in DuckDB's dialect over views named
 after the tables (``player_rows``, ``csv_texts``, ...), what the job of the
@@ -12,7 +12,7 @@ from importlib import resources
 
 
 def sql_texts() -> dict[str, str]:
-    """``{job name: SQL text}`` for every job that has reference SQL."""
+    """``{job name: SQL text}`` for every job that has expected-result SQL."""
     folder = resources.files("colscrub.plans") / "sql"
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL returns, on the small
+"""Every job with expected-result SQL returns what the SQL returns, on the small
 tables and on the odd ones (NULLs, repeated rows and keys)."""
 
 from __future__ import annotations
@@ -23,6 +23,6 @@ def job(name):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_job_matches_reference_sql(spark, request, name, which):
+def test_job_matches_expected_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     assert_same(job(name)(spark, folder), folder, SQL[name])
