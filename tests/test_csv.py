@@ -127,3 +127,43 @@ def test_uploads_shape_matches_parsed_records(spark, data_root):
     )
     assert all(r.records == r.parsed for r in joined.collect())
     assert report.count() == texts.count()
+
+
+def brute_force_records(texts):
+    """Records of every file mapped onto the player columns, by plain Python."""
+    import csv
+    import io
+
+    from colscrub.profiles import PLAYER_COLUMNS
+
+    out = []
+    for file_name, body in texts:
+        body = body[1:] if body.startswith("\ufeff") else body
+        records = [r for r in csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL) if r]
+        if not records:
+            continue
+        header = ["" if h is None else h for h in records[0]]
+        for rec in records[1:]:
+            row = []
+            for c in PLAYER_COLUMNS:
+                i = header.index(c) if c in header else None
+                row.append(rec[i] if i is not None and i < len(rec) else None)
+            out.append(tuple(row) + (file_name,))
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_read_players_csv_against_plain_python(spark, data_root, which):
+    texts = spark.read.parquet(f"{data_root / which}/csv_texts.parquet")
+    want = brute_force_records([(r.file_name, r.body) for r in texts.collect()])
+    got = read_players_csv(texts).collect()
+    assert rows(got) == rows(want)
+
+
+def test_clean_uploads_cleans_every_record(spark, data_root):
+    from colscrub.sources.csv_texts import clean_uploads_query, read_players_csv_query
+
+    folder = str(data_root / "sf0.01")
+    cleaned = clean_uploads_query(spark, folder)
+    assert cleaned.count() == read_players_csv_query(spark, folder).count()
+    assert len(cleaned.columns) == 82 and cleaned.schema["age"].dataType.typeName() == "integer"
