@@ -73,13 +73,10 @@ def _parser(columns: Sequence[str], name_col: str, body_col: str, batch_records:
         rows = []
         for batch in batches:
             for file_name, body in zip(batch[name_col], batch[body_col]):
-                if body is None:
-                    continue
-                records = tokenize(body)
-                header = next(records, None)
-                if header is None:
-                    continue
-                header = ["" if h is None else h for h in header]
+                # A file without a header line still gets its header row
+                # (with no names), so every file is reported.
+                records = tokenize(body or "")
+                header = ["" if h is None else h for h in next(records, [])]
                 position = {}
                 for i, h in enumerate(header):
                     position.setdefault(h, i)

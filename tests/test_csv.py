@@ -85,6 +85,7 @@ UPLOADS = [
     ("subset.csv", "age,Age,def,a.b,price,index\n31,x,y,z,€2K,7\n32\n33,1,2,3,4,5,6"),
     ("empty.csv", "index,full_name,note\n"),
     ("quoted.csv", '"index","full_name"\n"5","Cy ""C"" Test"\n'),
+    ("blank.csv", ""),
 ]
 
 
@@ -102,6 +103,8 @@ def test_header_check(uploads):
     assert (subset.short_records, subset.long_records) == (1, 1)
     assert (empty.unknown_headers, empty.missing_columns, empty.records) == (["note"], 77, 0)
     assert (quoted.missing_columns, quoted.records) == (77, 1)
+    blank = got["blank.csv"]
+    assert (blank.unknown_headers, blank.missing_columns, blank.records) == ([], 79, 0)
 
 
 def test_read_players_csv(uploads):
