@@ -3,7 +3,9 @@
 A cell is *rejected* when its raw value is not NULL but its cleaned value is
 NULL.  The reports below count and list rejects without materialising the
 cleaned table: each evaluates the rules inside its own scan, so the cleaning
-expressions fuse with the aggregation in one whole-stage-codegen stage.
+expressions fuse with the (map-side, partial) aggregation.  Per-column
+reports work on narrow chunks of columns, one union branch per chunk, each
+reading only its own Parquet columns.
 """
 
 from __future__ import annotations

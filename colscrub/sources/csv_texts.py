@@ -101,7 +101,8 @@ def csv_records(
     name_col: str = "file_name",
     body_col: str = "body",
 ) -> DataFrame:
-    """Tokenize every file of ``texts``: one row per record.
+    """Tokenize every file of ``texts`` (name in ``name_col``, text in
+    ``body_col``): one row per record, the file's name as ``file_name``.
 
     Record 0 is the header (``header`` holds its names); data records are
     numbered from 1.  Each row carries ``n_fields`` and ``header_len``, and
@@ -111,9 +112,7 @@ def csv_records(
     """
     columns = list(columns)
     source = texts.select(F.col(name_col), F.col(body_col))
-    return source.mapInPandas(_parser(columns, name_col, body_col), _records_schema(columns)).withColumnRenamed(
-        "file_name", name_col
-    )
+    return source.mapInPandas(_parser(columns, name_col, body_col), _records_schema(columns))
 
 
 def read_players_csv(texts: DataFrame, columns: Sequence[str] = PLAYER_COLUMNS) -> DataFrame:
