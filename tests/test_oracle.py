@@ -13,6 +13,7 @@ JOBS = {
     "select_column": queries.select_full_name,
     "clean_table": queries.clean_players,
     "clean_column": queries.clean_value_column,
+    "clean_custom_rule": queries.clean_players_float32_money,
 }
 SQL = sql_texts()
 
