@@ -104,3 +104,16 @@ def test_under_split_scan_is_spread_over_the_cores(spark, small):
     raw = queries.player_rows(spark, small)
     assert raw.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert queries.player_rows(spark, small, spread_rows=False).rdd.getNumPartitions() == 1
+
+
+def test_value_count_job_reads_only_its_column(spark, small):
+    plan = queries.age(spark, small)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and all("ReadSchema: struct<age:string>" in line for line in scans)
+
+
+def test_reports_partially_aggregate_before_shuffling(spark, small):
+    plan = queries.rating(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
+    plan = queries.top_rejected_values(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
