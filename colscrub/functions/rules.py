@@ -235,6 +235,11 @@ class Category(Rule):
 
     values: Sequence[str] = ()
 
+    def __post_init__(self):
+        # Rules are compared and hashed (columns sharing a rule share work),
+        # so the values are kept as a tuple whatever sequence was given.
+        object.__setattr__(self, "values", tuple(v.lower() for v in self.values))
+
     def clean(self, t: Column) -> Column:
         return F.when(F.lower(t).isin(*self.values), t)
 

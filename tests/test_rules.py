@@ -175,3 +175,9 @@ def test_year_range(spark, ansi):
         None: (None, None, None),
     }
     assert contract(spark, list(expected)) == expected
+
+
+def test_category_from_any_sequence_is_hashable(spark):
+    rule = R.Category(values=["Left", "RIGHT"])
+    assert rule == R.FOOT and hash(rule) == hash(R.FOOT)
+    check(spark, rule, {"left": "left", "Right": "Right"}, ["both"])
