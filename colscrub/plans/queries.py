@@ -95,79 +95,98 @@ def select_full_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trim_text(spark, folder):
+    """How the three name columns are trimmed: every raw value, its trimmed text, and its row count."""
     return _values(spark, folder, _bind(NAME_COLUMNS, TRIM))
 
 
 def validate_url(spark, folder):
+    """Which raw values of the four URL columns are kept as well-formed HTTP(S) URLs."""
     return _values(spark, folder, _bind(URL_COLUMNS, URL))
 
 
 def rating(spark, folder):
+    """How the 44 rating columns parse: integers 0-100 of 1-3 digits, everything else NULL."""
     return _values(spark, folder, _bind(RATING_COLUMNS, RATING))
 
 
 def total_score(spark, folder):
+    """How the nine total columns parse: the integer part of a non-negative decimal."""
     return _values(spark, folder, _bind(TOTAL_COLUMNS, TOTAL))
 
 
 def parse_date(spark, folder):
+    """How joined and loan_date_end parse as dates written like 'Jul 1, 2004'."""
     return _values(spark, folder, _bind(DATE_COLUMNS, DATE))
 
 
 def money_thousands(spark, folder):
+    """Wages converted to thousands of euros, exact decimal rounding."""
     return _values(spark, folder, {c: PLAYERS[c] for c in THOUSANDS_COLUMNS})
 
 
 def money_millions(spark, folder):
+    """Values and release clauses converted to millions of euros, exact decimal rounding."""
     return _values(spark, folder, {c: PLAYERS[c] for c in MILLIONS_COLUMNS})
 
 
 def money_float32(spark, folder):
+    """All three euro columns converted with 32-bit float arithmetic, for parity with outputs made that way."""
     money = MILLIONS_COLUMNS + THOUSANDS_COLUMNS
     return _values(spark, folder, {c: PLAYERS_FLOAT32[c] for c in money})
 
 
 def stars(spark, folder):
+    """How the three star columns parse: one digit from 0 to 5."""
     return _values(spark, folder, _bind(STAR_COLUMNS, STARS))
 
 
 def work_rate(spark, folder):
+    """Which work-rate values are kept: low, medium or high in any case, spelling preserved."""
     return _values(spark, folder, _bind(WORK_RATE_COLUMNS, WORK_RATE))
 
 
 def preferred_foot(spark, folder):
+    """Which preferred-foot values are kept: left or right in any case, spelling preserved."""
     return _values(spark, folder, {"preferred_foot": FOOT})
 
 
 def best_position(spark, folder):
+    """Which best_position values are kept: one of the 27 position codes in any case."""
     return _values(spark, folder, {"best_position": POSITION})
 
 
 def parse_index(spark, folder):
+    """How the record number parses: a signed integer, fraction dropped."""
     return _values(spark, folder, {"index": INDEX})
 
 
 def update_version(spark, folder):
+    """Which feed versions are kept: exactly six digits, as text."""
     return _values(spark, folder, {"update_version": VERSION})
 
 
 def player_id(spark, folder):
+    """Which player ids are kept: one to eight digits, as text with leading zeros."""
     return _values(spark, folder, {"id": PLAYER_ID})
 
 
 def age(spark, folder):
+    """How ages parse: two digits from 16 to 65."""
     return _values(spark, folder, {"age": AGE})
 
 
 def contract_range(spark, folder):
+    """How contract ranges split into compact text and start and end dates."""
     return _values(spark, folder, {"team_contract": CONTRACT}, cleaned_name="team_contract")
 
 
 def height_cm(spark, folder):
+    """How heights parse: centimetres from 120 to 240, other units rejected."""
     return _values(spark, folder, {"height": HEIGHT})
 
 
 def weight_kg(spark, folder):
+    """How weights parse: kilograms from 40 to 115, pounds rejected."""
     return _values(spark, folder, {"weight": WEIGHT})
 
 
@@ -175,22 +194,27 @@ def weight_kg(spark, folder):
 
 
 def reject_counts_by_column(spark, folder):
+    """Per player column: all rows, raw NULLs and rejected cells."""
     return quality.reject_counts_by_column(player_rows(spark, folder, spread_rows=False), PLAYER_PROFILE)
 
 
 def reject_rate_by_file(spark, folder):
+    """Per feed file: rows, rows with a rejected cell and rejected cells, to find bad deliveries."""
     return quality.reject_rate_by_file(player_rows(spark, folder), PLAYER_PROFILE)
 
 
 def top_rejected_values(spark, folder):
+    """Per player column, the ten raw values rejected most often."""
     return quality.top_rejected_values(player_rows(spark, folder, spread_rows=False), PLAYER_PROFILE, k=10)
 
 
 def repeated_ids_per_version(spark, folder):
+    """Player ids held by more than one cleaned row within one feed version."""
     return quality.repeated_ids_per_version(clean_players(spark, folder))
 
 
 def money_rounding_differences(spark, folder):
+    """Euro amounts where exact and 32-bit float rounding disagree."""
     money = MILLIONS_COLUMNS + THOUSANDS_COLUMNS
     return quality.money_rounding_differences(
         player_rows(spark, folder),
@@ -200,8 +224,10 @@ def money_rounding_differences(spark, folder):
 
 
 def column_profile(spark, folder):
+    """Exact profile of every cleaned column: counts, distinct values and ranges."""
     return stats.column_profile(clean_players(spark, folder, spread_rows=False))
 
 
 def approx_column_profile(spark, folder):
+    """Sketched distinct counts and medians of the numeric cleaned columns, in one pass."""
     return stats.approx_column_profile(clean_players(spark, folder, spread_rows=False))
