@@ -170,3 +170,16 @@ def test_clean_uploads_cleans_every_record(spark, data_root):
     cleaned = clean_uploads_query(spark, folder)
     assert cleaned.count() == read_players_csv_query(spark, folder).count()
     assert len(cleaned.columns) == 82 and cleaned.schema["age"].dataType.typeName() == "integer"
+
+
+def test_command_line_job(spark, tmp_folder):
+    from colscrub.plans.pipeline import main
+
+    write(tmp_folder, "players.csv", SMALL_CSV)
+    out = os.path.join(tmp_folder, "cleaned")
+    main([os.path.join(tmp_folder, "players.csv"), out, "--single-file"])
+    got = read_csv(spark, out)
+    assert got.count() == 3 and "team_contract_start" in got.columns
+    main([os.path.join(tmp_folder, "players.csv"), out, "--overwrite"])
+    with pytest.raises(Exception):
+        main([os.path.join(tmp_folder, "players.csv"), out])
