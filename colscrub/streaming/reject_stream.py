@@ -1,8 +1,9 @@
 """Running reject counts while feed files stream in.
 
 The job reads feed files as they land in a folder (Structured Streaming file
-source, oldest first, ``files_per_trigger`` files per micro-batch) and keeps,
-per player column, ``rows``, ``raw_nulls`` and ``rejected``.
+source, oldest first; by default every file that has landed goes into the
+next micro-batch, ``files_per_trigger`` caps that) and keeps, per player
+column, ``rows``, ``raw_nulls`` and ``rejected``.
 
 * The counts are a global streaming aggregation; its state (one small row)
   lives in the checkpoint folder together with the log of files already
@@ -34,15 +35,13 @@ def reject_count_stream(
     source_dir: str,
     schema: StructType,
     profile: Mapping[str, Rule] = PLAYER_PROFILE,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, list]:
     """The streaming aggregate (one wide row) and its per-column layout."""
-    rows = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    rows = reader.parquet(source_dir)
     work, aggs, fields = reject_count_aggregates(rows, profile)
     return work.agg(*aggs), fields
 
@@ -54,7 +53,7 @@ def start_reject_counts(
     checkpoint_dir: str,
     table_dir: str,
     profile: Mapping[str, Rule] = PLAYER_PROFILE,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
@@ -81,7 +80,7 @@ def run_reject_counts(
     checkpoint_dir: str,
     table_dir: str,
     profile: Mapping[str, Rule] = PLAYER_PROFILE,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> None:
     """One scheduled run: take every file that has landed, then stop."""
     query = start_reject_counts(

@@ -35,7 +35,7 @@ def test_stream_survives_restarts(spark, small, tmp_folder):
     assert as_set(read_reject_counts(spark, table)) == first
     # The remaining files land; the restarted job counts only them.
     land(files[1:])
-    run_reject_counts(spark, landing, raw.schema, checkpoint, table)
+    run_reject_counts(spark, landing, raw.schema, checkpoint, table, files_per_trigger=1)
     assert as_set(read_reject_counts(spark, table)) == as_set(queries.reject_counts_by_column(spark, small))
     rows = {r.rows for r in read_reject_counts(spark, table).collect()}
     assert rows == {raw.count()}
