@@ -183,3 +183,14 @@ def test_command_line_job(spark, tmp_folder):
     main([os.path.join(tmp_folder, "players.csv"), out, "--overwrite"])
     with pytest.raises(Exception):
         main([os.path.join(tmp_folder, "players.csv"), out])
+
+
+def test_repeated_header_names(spark):
+    # Made-up upload whose header repeats a player column and an unknown name.
+    texts = spark.createDataFrame(
+        [("dup.csv", "index,note,index,note,age\n1,a,2,b,30\n")], "file_name string, body string"
+    )
+    report = header_check(texts).first()
+    assert report.unknown_headers == ["note", "note"] and report.missing_columns == 77
+    row = read_players_csv(texts).first()
+    assert row["index"] == "1" and row.age == "30"
