@@ -9,7 +9,8 @@ bits a letter, and the language with the least wins (the first by name on a tie)
 
 Texts are read whole.  They are cut into windows that are parsed side by side;
 a window starts a new phrase.  Letters are compared in lower case, and any run
-of other characters counts as one separator.
+of other characters counts as one separator.  A letter that the sample lacks ends
+a phrase and belongs to none.
 
 A null text, or one without a letter, gets ``und`` with score 0.
 """
