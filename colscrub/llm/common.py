@@ -48,6 +48,16 @@ def hash128(*columns: Column) -> Column:
     return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(7), *columns, F.lit(11)).alias("b"))
 
 
+KEY_PARTS = ("no_id", "id", "print")
+
+
+def document_key(doc_id: str, text: str) -> Column:
+    """Identifies a document by id and text; never null, so that it can be joined on.
+    Rows that repeat both are one document."""
+    parts = (quoted(doc_id).isNull(), F.coalesce(quoted(doc_id), F.lit(0)), F.xxhash64(quoted(text)))
+    return F.struct(*[part.alias(name) for name, part in zip(KEY_PARTS, parts, strict=True)])
+
+
 def map_texts(
     df: DataFrame,
     text: str,

@@ -15,25 +15,20 @@ All other columns pass through unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colscrub.llm.common import hash128, materialise, quoted, read_table
+from colscrub.llm.common import KEY_PARTS, document_key, hash128, materialise, quoted, read_table
 
 WINDOW = 3
 
 
-def _key(doc_id: str, text: str) -> Column:
-    """Identifies a document; never null."""
-    return F.struct(quoted(doc_id).isNull().alias("no_id"), F.coalesce(quoted(doc_id), F.lit(0)).alias("id"), F.xxhash64(quoted(text)).alias("print"))
-
-
 def line_windows(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each window: ``key``, ``start`` (place among the lines with words) and ``window``."""
     lines = F.filter(F.split(quoted(text), "\n"), lambda line: line.rlike(r"[^ \t\r\x0B\f]"))
     hashes = F.transform(lines, lambda line: F.xxhash64(F.lit(3), line, F.lit(5)))
     plain = F.transform(lines, lambda line: F.xxhash64(line))
-    rows = df.select(_key(doc_id, text).alias("key"), plain.alias("a"), hashes.alias("b")).where(F.size("a") >= WINDOW)
+    rows = df.select(document_key(doc_id, text).alias("key"), plain.alias("a"), hashes.alias("b")).where(F.size("a") >= WINDOW)
     at = lambda name, k: F.get(F.col(name), F.col("start") + k)
     return rows.select("key", "a", "b", F.explode(F.sequence(F.lit(0), F.size("a") - WINDOW)).alias("start")).select(
         "key", "start", hash128(*[at(name, k) for k in range(WINDOW) for name in ("a", "b")]).alias("window")
@@ -53,9 +48,9 @@ def repeated_lines(windows: DataFrame) -> DataFrame:
 def remove_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` with the later occurrences of repeated passages cut from ``text``."""
     removed = repeated_lines(materialise(line_windows(df, doc_id, text), "line-windows"))
-    removed = removed.select(*[F.col(f"key.{part}").alias(f"key {part}") for part in ("no_id", "id", "print")], F.array_sort("lines").alias("key lines"))
-    key = _key(doc_id, text)
-    match = [key[part] == F.col(f"key {part}") for part in ("no_id", "id", "print")]
+    removed = removed.select(*[F.col(f"key.{part}").alias(f"key {part}") for part in KEY_PARTS], F.array_sort("lines").alias("key lines"))
+    key = document_key(doc_id, text)
+    match = [key[part] == F.col(f"key {part}") for part in KEY_PARTS]
     has_word = lambda line: line.rlike(r"[^ \t\r\x0B\f]")
     # Cutting by place among the lines with words: number the lines while folding over them.
     state = F.aggregate(

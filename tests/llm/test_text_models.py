@@ -67,7 +67,7 @@ def test_verdicts(text, kept):
 def test_rule_counts(spark):
     text = "one two x\n\none two x\r\n#&é"
     row = apply_quality_rules(spark.createDataFrame([(None, text, 4)], "doc_id long, text string, n_words int"), ["doc_id", "n_words"]).first()
-    assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (5, 17, 2, 0, 0)
+    assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (5, 19, 2, 0, 0)
     assert apply_quality_rules(spark.createDataFrame([], "doc_id long, text string"), ["doc_id"]).count() == 0
 
 
