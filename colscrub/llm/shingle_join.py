@@ -151,9 +151,17 @@ def verified(pairs: DataFrame, df: DataFrame, nodes: DataFrame, doc_id: str, tex
 
 
 def _close(pairs: DataFrame) -> DataFrame:
-    """Pairs of nodes whose sizes allow a link, each once."""
-    sizes = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
-    return pairs.where(sizes & (F.col("a") != F.col("b"))).select("a", "b", "n_a", "n_b").distinct()
+    """Pairs of classes that may link, each once, for members ``a`` and ``b`` of a shingle's group.
+
+    If the shingle is the first that two sets share, the overlap is at most one more
+    than what follows it in either.  Pairs of very different size fail this too.
+    """
+    after = lambda side: F.col(f"{side}.n") - F.col(f"{side}.place")
+    possible = (100 + PERCENT) * F.least(after("a"), after("b")) >= PERCENT * (F.col("a.n") + F.col("b.n"))
+    ordered = pairs.where(possible & (F.col("a.node") != F.col("b.node"))).select(
+        F.when(F.col("a.node") > F.col("b.node"), F.struct("a", "b")).otherwise(F.struct(F.col("b").alias("a"), F.col("a").alias("b"))).alias("pair")
+    )
+    return ordered.select("pair.*").select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b")).distinct()
 
 
 def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,18 +173,20 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     rows = df.select(quoted(doc_id).alias("doc_id"), quoted(text).alias("text"))
     sets = materialise(shingle_sets(rows, ["doc_id"], "text"), "sets")
-    nodes = materialise(
-        sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n"), F.any_value("first").alias("first")), "classes"
-    )
-    tokens = nodes.select(F.explode("first").alias("token"), "node", "n")
+    used = sets.where("node is not null")
+    nodes = materialise(used.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "classes")
+    # Copies repeat the shingles of their class; they are summed up in the grouping.
+    tokens = used.select(F.posexplode("first").alias("place", "token"), "node", F.col("n_shingles").alias("n"))
+    member = ("place", "n", "node")
     groups = materialise(
-        tokens.groupBy("token").agg(F.count("*").alias("size"), F.min(F.struct("node", "n")).alias("low"), F.max(F.struct("node", "n")).alias("high")).where("size > 1"), "shared"
+        tokens.groupBy("token").agg(F.count("*").alias("size"), F.min(F.struct(*member)).alias("low"), F.max(F.struct(*member)).alias("high")).where("low.node <> high.node"), "shared"
     )
-    # Groups of two are one pair; in larger ones each member is first compared with the lowest.
+    # Groups of two are one pair.  In larger ones each member is first compared with the one that has
+    # the fewest rarer shingles before this one: a text from which the others were copied has none of its own.
     larger = groups.where("size > 2")
-    members = materialise(tokens.join(_sent(larger.select("token")), "token"), "members")
-    twos = groups.where("size = 2").select(F.col("high.node").alias("a"), F.col("low.node").alias("b"), F.col("high.n").alias("n_a"), F.col("low.n").alias("n_b"))
-    stars = members.join(larger, "token").select(F.col("node").alias("a"), F.col("low.node").alias("b"), F.col("n").alias("n_a"), F.col("low.n").alias("n_b"))
+    members = materialise(tokens.join(_sent(larger.select("token")), "token").distinct(), "members")
+    twos = groups.where("size = 2").select(F.col("high").alias("a"), F.col("low").alias("b"))
+    stars = members.join(larger, "token").select(F.struct(*member).alias("a"), F.col("low").alias("b"))
     links = verified(_close(twos.union(stars)), rows, nodes, "doc_id", "text")
     roots = materialise(connected_components(links), "roots")
 
@@ -185,10 +195,9 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text")
     counts = placed.groupBy("token", "root").agg(F.count("*").alias("size"))
     main = counts.groupBy("token").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
     mixed = placed.join(main, "token")
-    rest = mixed.where("root <> main").select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    others = mixed.select("token", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"), "main")
-    across = rest.join(others, "token").where("root_a <> root_b and (root_b = main or a > b)")
-    pairs = across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.when(F.col("a") > F.col("b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"), F.when(F.col("a") > F.col("b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b"))
+    rest = mixed.where("root <> main").select("token", F.struct(*member).alias("a"), F.col("root").alias("root_a"))
+    others = mixed.select("token", F.struct(*member).alias("b"), F.col("root").alias("root_b"), "main")
+    pairs = rest.join(others, "token").where("root_a <> root_b and (root_b = main or a.node > b.node)").select("a", "b")
     more = verified(_close(pairs), rows, nodes, "doc_id", "text")
     if not more.isEmpty():
         roots = materialise(connected_components(links.union(more)), "roots")
