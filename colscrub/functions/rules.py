@@ -28,18 +28,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, IntegerType, StringType
 
-# A well-formed HTTP(S) URL: scheme, then a host made of dot-terminated labels
-# and a 2-6 letter top-level domain (optional final dot), or localhost, or four
-# dot-separated groups of 1-3 digits; an optional port; then nothing, a lone
-# "/", or "/" or "?" followed by non-whitespace.  Case-insensitive.
-URL_PATTERN = (
-    r"(?id)^https?://"
-    r"(?:(?:[a-z0-9](?:[a-z0-9-]{0,61}[a-z0-9])?\.)+[a-z]{2,6}\.?"
-    r"|localhost"
-    r"|[0-9]{1,3}(?:\.[0-9]{1,3}){3})"
-    r"(?::[0-9]+)?"
-    r"(?:/|[/?]\S+)?$"
-)
+# Parts of a well-formed HTTP(S) URL.  The host is taken out by one character class
+# and then checked with flat patterns, so that a host of any length is safe.
+URL_FORM = r"(?id)^https?://([a-z0-9.-]+)(?::[0-9]+)?(?:/|[/?]\S+)?$"
+FOUR_NUMBERS = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+TOP_LEVEL_END = r"(?i)[a-z0-9]\.[a-z]{2,6}\.?$"
+BAD_LABEL = r"^[.-]|\.[.-]|-\.|[^.]{64}"
+
+
+def is_url(t: Column) -> Column:
+    """Whether a text is an HTTP(S) URL with a dotted host name, ``localhost`` or four numbers as its host."""
+    host = F.regexp_extract(t, URL_FORM, 1)
+    named = host.rlike(TOP_LEVEL_END) & ~host.rlike(BAD_LABEL)
+    return named | (F.lower(host) == "localhost") | host.rlike(FOUR_NUMBERS)
+
 
 # Accepted category values, compared in lower case; the original spelling is kept.
 WORK_RATES = ("low", "medium", "high")
@@ -118,7 +120,7 @@ class Url(Rule):
     """Keeps a well-formed HTTP(S) URL unchanged, else NULL."""
 
     def clean(self, t: Column) -> Column:
-        return F.when(t.rlike(URL_PATTERN), t)
+        return F.when(is_url(t), t)
 
 
 @dataclass(frozen=True)

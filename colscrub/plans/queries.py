@@ -49,11 +49,9 @@ from colscrub.profiles import (
 )
 
 
-def player_rows(spark: SparkSession, folder: str, spread_rows: bool = True) -> DataFrame:
-    """The raw feed rows.  Row-level jobs spread an under-split scan over the
-    cores; column-chunked reports (which already run one branch per chunk of
-    columns) read it as scanned."""
-    return read_table(spark, folder, "player_rows", spread_rows)
+def player_rows(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """The raw feed rows, spread over ``partitions`` tasks if that is given."""
+    return read_table(spark, folder, "player_rows", partitions)
 
 
 def _bind(columns, rule: Rule) -> dict[str, Rule]:
@@ -67,10 +65,10 @@ def _values(spark, folder, bindings, cleaned_name="cleaned") -> DataFrame:
 # --- whole-table jobs -------------------------------------------------------
 
 
-def clean_players(spark: SparkSession, folder: str, spread_rows: bool = True) -> DataFrame:
+def clean_players(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
     """The cleaned player table: 79 cleaned columns, file_name, and the
     contract start and end dates."""
-    return clean_table(player_rows(spark, folder, spread_rows), PLAYERS)
+    return clean_table(player_rows(spark, folder, partitions), PLAYERS)
 
 
 def clean_value_column(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +193,7 @@ def weight_kg(spark, folder):
 
 def reject_counts_by_column(spark, folder):
     """Per player column: all rows, raw NULLs and rejected cells."""
-    return quality.reject_counts_by_column(player_rows(spark, folder, spread_rows=False), PLAYER_PROFILE)
+    return quality.reject_counts_by_column(player_rows(spark, folder), PLAYER_PROFILE)
 
 
 def reject_rate_by_file(spark, folder):
@@ -205,7 +203,7 @@ def reject_rate_by_file(spark, folder):
 
 def top_rejected_values(spark, folder):
     """Per player column, the ten raw values rejected most often."""
-    return quality.top_rejected_values(player_rows(spark, folder, spread_rows=False), PLAYER_PROFILE, k=10)
+    return quality.top_rejected_values(player_rows(spark, folder), PLAYER_PROFILE, k=10)
 
 
 def repeated_ids_per_version(spark, folder):
@@ -225,9 +223,9 @@ def money_rounding_differences(spark, folder):
 
 def column_profile(spark, folder):
     """Exact profile of every cleaned column: counts, distinct values and ranges."""
-    return stats.column_profile(clean_players(spark, folder, spread_rows=False))
+    return stats.column_profile(clean_players(spark, folder))
 
 
 def approx_column_profile(spark, folder):
     """Sketched distinct counts and medians of the numeric cleaned columns, in one pass."""
-    return stats.approx_column_profile(clean_players(spark, folder, spread_rows=False))
+    return stats.approx_column_profile(clean_players(spark, folder))

@@ -11,7 +11,7 @@ is ordinary Spark.
 
 Dialect: comma separated, ``"`` quoting with doubled quotes inside, line
 breaks (LF or CRLF) inside quoted fields, a leading byte-order mark ignored,
-blank lines skipped.  An empty field is NULL and ``""`` is the empty string.
+blank lines skipped (in a file of one column they are records without a value).  An empty field is NULL and ``""`` is the empty string.
 A record with fewer fields than the header is padded with NULL; extra fields
 are ignored.
 """
@@ -60,15 +60,17 @@ def _parser(columns: Sequence[str], name_col: str, body_col: str, batch_records:
     def parse(batches):
         import csv
         import io
+        import sys
 
         import pandas as pd
 
+        csv.field_size_limit(sys.maxsize)  # the default fails the job on one long field
+
         def tokenize(body):
             if body.startswith(bom):
                 body = body[len(bom):]
             for record in csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL):
-                if record:
-                    yield record
+                yield record
 
         rows = []
         for batch in batches:
@@ -76,7 +78,9 @@ def _parser(columns: Sequence[str], name_col: str, body_col: str, batch_records:
                 # A file without a header line still gets its header row
                 # (with no names), so every file is reported.
                 records = tokenize(body or "")
-                header = ["" if h is None else h for h in next(records, [])]
+                header = ["" if h is None else h for h in next(filter(None, records), [])]
+                # With one column a blank line is a record without a value.
+                records = ([None] if not r else r for r in records) if len(header) == 1 else filter(None, records)
                 position = {}
                 for i, h in enumerate(header):
                     position.setdefault(h, i)

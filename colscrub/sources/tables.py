@@ -1,27 +1,16 @@
-"""Reading the feed tables.
-
-A Parquet file is split into tasks by row group.  A feed delivered as a few
-large single-row-group files would otherwise be cleaned by a handful of tasks
-while the rest of the cluster idles, so a scan that yields fewer partitions
-than the cluster has cores is spread round-robin over the cores.  A large
-table arrives in many files and row groups and is left exactly as scanned.
-"""
+"""Reading the feed tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` as is, or round-robin repartitioned to ``min_partitions``
-    (default: the cluster's parallelism) when it has fewer partitions."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``).
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
+    Tasks follow the row groups of the files.  A table delivered as one large row
+    group can be spread over more tasks by naming a number of ``partitions``,
+    which costs a shuffle.
+    """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_rows else df
+    return df.repartition(partitions) if partitions else df

@@ -9,9 +9,12 @@ column, ``rows``, ``raw_nulls`` and ``rejected``.
   lives in the checkpoint folder together with the log of files already
   taken, so a stopped job resumes where it left off: no file is counted
   twice or missed.
-* Every micro-batch overwrites the counts table (one row per column) with the
-  complete, updated result.  A micro-batch that is replayed after a crash
-  carries the same state version, so rewriting the table is idempotent.
+* Every micro-batch writes the complete, updated result (one row per column) as a
+  new version of the counts table, in one file that appears when it is complete.
+  Readers take the newest version, so they always see a whole one.  A micro-batch
+  that is replayed after a crash rewrites its own version.
+* Files count whatever their timestamp.  The log of files taken grows with the
+  folder, so move files that were counted long ago to another folder.
 
 The checkpoint and table folders must be on storage every node sees (the
 folder named by ``spark.checkpoint.dir`` on a cluster).
@@ -22,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -38,7 +42,8 @@ def reject_count_stream(
     files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, list]:
     """The streaming aggregate (one wide row) and its per-column layout."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    # Without a high age limit, a file stamped a week before the newest one would be skipped.
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", "36500d")
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     rows = reader.parquet(source_dir)
@@ -62,7 +67,7 @@ def start_reject_counts(
     totals, fields = reject_count_stream(spark, source_dir, schema, profile, files_per_trigger)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        columns_to_rows(batch, fields).coalesce(1).write.mode("overwrite").parquet(table_dir)
+        columns_to_rows(batch, fields).coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
 
     writer = (
         totals.writeStream.outputMode("complete")
@@ -93,4 +98,6 @@ def run_reject_counts(
 
 def read_reject_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The counts table as last published."""
-    return spark.read.parquet(table_dir)
+    versions = spark.read.parquet(table_dir)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")

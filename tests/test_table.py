@@ -26,7 +26,7 @@ def test_full_profile_schema(spark, small):
 
 
 def test_plan_is_one_stage_without_python(spark, small):
-    out = clean_table(queries.player_rows(spark, small, spread_rows=False))
+    out = clean_table(queries.player_rows(spark, small))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -34,7 +34,7 @@ def test_plan_is_one_stage_without_python(spark, small):
 
 
 def test_plan_depth_does_not_grow_with_columns(spark, small):
-    raw = queries.player_rows(spark, small, spread_rows=False)
+    raw = queries.player_rows(spark, small)
     few = clean_table(raw.select("age", "value"))
     half = clean_table(raw.select(*raw.columns[:40]))
     all_ = clean_table(raw)
@@ -100,10 +100,9 @@ def test_cleaning_twice_nulls_reformatted_columns(spark):
     assert row.value is None and row.height is None and row.joined is None and row.crossing == 50
 
 
-def test_under_split_scan_is_spread_over_the_cores(spark, small):
-    raw = queries.player_rows(spark, small)
-    assert raw.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert queries.player_rows(spark, small, spread_rows=False).rdd.getNumPartitions() == 1
+def test_tables_are_spread_only_on_request(spark, small):
+    assert queries.player_rows(spark, small).rdd.getNumPartitions() == 1
+    assert queries.player_rows(spark, small, partitions=5).rdd.getNumPartitions() == 5
 
 
 def test_value_count_job_reads_only_its_column(spark, small):
