@@ -40,7 +40,7 @@ SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 UNIGRAM, BYTE_PAIR = 1, 2
 #: Words, or pairs of pieces, that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -150,7 +150,9 @@ class PieceTransducer:
             for j in range(i + 1, n + 1):
                 if (piece := starts.get(word[i:j])) is None:
                     break
-                if piece >= 0 and apart.get((before, piece), True) and (total := here + self.weight(before, piece)) < cost[j]:
+                if piece < 0 or (known := apart.get((before, piece))) is False:
+                    continue
+                if (total := here if known else here + self.weight(before, piece)) < cost[j]:
                     cost[j], last[j], back[j] = total, piece, i
             if word[i] not in self.ids and (total := here + 10 - self.lowest) < cost[i + 1]:
                 cost[i + 1], last[i + 1], back[i + 1] = total, -1, i
