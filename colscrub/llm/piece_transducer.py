@@ -23,8 +23,8 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
 from math import inf
@@ -68,6 +68,18 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+class Remembered(dict):
+    """Results of a function, computed when first asked for."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key):
+        value = self[key] = self.function(key)
+        return value
+
+
 @dataclass
 class PieceTransducer:
     """Pieces with scores and types, and the settings of the normaliser."""
@@ -75,8 +87,6 @@ class PieceTransducer:
     pieces: list[tuple[str, float, int]]
     kind: int = BYTE_PAIR
     leading_space: bool = True
-    words: dict[str, tuple[int, ...]] = field(default_factory=dict)
-    apart: dict[tuple[int, int], bool] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str) -> PieceTransducer:
@@ -97,13 +107,28 @@ class PieceTransducer:
         return {p: i for i, (p, _, kind) in enumerate(self.pieces) if kind in (NORMAL, USER_DEFINED)}
 
     @cached_property
-    def starts(self) -> dict[str, int]:
-        """Every beginning of a piece with the id of the piece it is, or -1."""
-        return {p[:k]: -1 for p in self.ids for k in range(1, len(p))} | self.ids
+    def trie(self) -> dict:
+        """The pieces by character; a node that ends a piece has its id under ``""``."""
+        root: dict = {}
+        for piece, i in self.ids.items():
+            node = root
+            for character in piece:
+                node = node.setdefault(character, {})
+            node[""] = i
+        return root
+
+    @cached_property
+    def byte_cost(self) -> float:
+        """What a character that is no piece costs in a unigram model: more than any piece."""
+        return 10.0 - min((p[1] for p in self.pieces), default=0.0)
 
     @cached_property
-    def lowest(self) -> float:
-        return min((p[1] for p in self.pieces), default=0.0) if self.kind == UNIGRAM else 0.0
+    def words(self) -> Remembered:
+        return Remembered(self.shortest_path)
+
+    @cached_property
+    def apart(self) -> Remembered:
+        return Remembered(self.stay_apart)
 
     @cached_property
     def byte_ids(self) -> dict[int, int]:
@@ -128,50 +153,72 @@ class PieceTransducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def weight(self, before: int, piece: int) -> float:
-        """The cost of ``piece`` after the piece ``before`` (-1: none, or bytes)."""
-        if self.kind == UNIGRAM:
-            return -self.pieces[piece][1]
-        if (known := self.apart.get((before, piece))) is None:
-            a, b = self.pieces[before][0] if before >= 0 else "", self.pieces[piece][0]
-            if len(self.apart) >= REMEMBERED:
-                self.apart.clear()
-            known = self.apart[before, piece] = self.merged(a + b) == [a, b][not a :]
-        return 0.0 if known else inf
+    def stay_apart(self, pair: tuple[int, int]) -> bool:
+        """Whether two neighbouring pieces (-1: none, or bytes) are what merging their text gives."""
+        parts = [self.pieces[i][0] for i in pair if i >= 0]
+        return pair[1] < 0 or self.merged("".join(parts)) == parts
+
+    def arcs(self, word: str, start: int) -> list[tuple[int, int]]:
+        """The ways on from a place in a word, the shortest first: where a piece ends and
+        its id.  A character that is no piece goes on as its bytes, with id -1."""
+        node, found = self.trie, []
+        for at in range(start, len(word)):
+            if (node := node.get(word[at])) is None:
+                break
+            if (piece := node.get("")) is not None:
+                found.append((at + 1, piece))
+        return found if found and found[0][0] == start + 1 else [(start + 1, -1), *found]
+
+    def cheapest_cut(self, word: str) -> list[tuple[int, int]]:
+        """The path of a unigram model: the cheapest way to each place, from left to right."""
+        best = [(0.0, 0, -1)] + [(inf, 0, -1)] * len(word)
+        for start in range(len(word)):
+            for end, piece in self.arcs(word, start):
+                cost = best[start][0] + (self.byte_cost if piece < 0 else -self.pieces[piece][1])
+                if cost < best[end][0]:
+                    best[end] = (cost, start, piece)
+        path, end = [], len(word)
+        while end:
+            path.append((end, best[end][2]))
+            end = best[end][1]
+        return path[::-1]
+
+    def merged_cut(self, word: str) -> list[tuple[int, int]]:
+        """The path of a byte-pair model.  All finite paths cost nothing, so the first to
+        arrive is the cheapest.  The longest piece goes first, and as merges cut each
+        beginning of a word in one way only, no place is visited twice."""
+        apart, visited = self.apart, set()
+        path, open_arcs = [(0, -1)], [self.arcs(word, 0)]
+        while path[-1][0] < len(word):
+            before, arcs = path[-1][1], open_arcs[-1]
+            while arcs:
+                end, piece = arc = arcs.pop()
+                if end not in visited and apart[before, piece]:
+                    visited.add(end)
+                    path.append(arc)
+                    open_arcs.append(self.arcs(word, end))
+                    break
+            else:
+                path.pop()
+                open_arcs.pop()
+        return path[1:]
 
     def shortest_path(self, word: str) -> tuple[int, ...]:
         """The ids along the cheapest path through the lattice of a word."""
-        n, starts, apart = len(word), self.starts, self.apart
-        cost, last, back = [0.0] + [inf] * n, [-1] * (n + 1), [0] * (n + 1)
-        for i in range(n):
-            here, before = cost[i], last[i]
-            if here == inf:
-                continue
-            for j in range(i + 1, n + 1):
-                if (piece := starts.get(word[i:j])) is None:
-                    break
-                if piece < 0 or (known := apart.get((before, piece))) is False:
-                    continue
-                if (total := here if known else here + self.weight(before, piece)) < cost[j]:
-                    cost[j], last[j], back[j] = total, piece, i
-            if word[i] not in self.ids and (total := here + 10 - self.lowest) < cost[i + 1]:
-                cost[i + 1], last[i + 1], back[i + 1] = total, -1, i
-        path: list[int] = []
-        while n:
-            path += [last[n]] if last[n] >= 0 else [self.byte_ids.get(b, 0) for b in reversed(word[back[n] : n].encode())]
-            n = back[n]
-        return tuple(reversed(path))
+        path = self.cheapest_cut(word) if self.kind == UNIGRAM else self.merged_cut(word)
+        ids: list[int] = []
+        for end, piece in path:
+            ids += [piece] if piece >= 0 else [self.byte_ids.get(b, 0) for b in word[end - 1].encode()]
+        return tuple(ids)
 
     def encode(self, text: str | None) -> list[int]:
         if not text:
             return []
-        known, parts = self.words, self.splitter.findall((SPACE if self.leading_space else "") + text.replace(" ", SPACE))
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in parts:
-            if word not in known:
-                known[word] = self.shortest_path(word)
-        return list(chain.from_iterable(map(known.__getitem__, parts)))
+        for memory in (self.words, self.apart):
+            if len(memory) > REMEMBERED:
+                memory.clear()
+        parts = self.splitter.findall((SPACE if self.leading_space else "") + text.replace(" ", SPACE))
+        return list(chain.from_iterable(map(self.words.__getitem__, parts)))
 
     @cached_property
     def output(self) -> list[bytes]:
