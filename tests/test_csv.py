@@ -56,6 +56,29 @@ def test_header_only_and_several_files(spark, tmp_folder):
     assert got == [("1", "A"), ("2", "B"), ("3", "")]
 
 
+def test_columns_are_matched_by_header_name(spark, tmp_folder):
+    write(tmp_folder, "a.csv", "full_name,age,potential\nAna,30,55\n")
+    write(tmp_folder, "b [1] x.csv", "full_name,potential,age,note\nBo,66,31,x\n")
+    df = read_csv(spark, tmp_folder)
+    got = {r.full_name: (r.age, r.potential, r.note) for r in df.collect()}
+    assert got == {"Ana": ("30", "55", None), "Bo": ("31", "66", "x")}
+
+
+def test_names_that_differ_only_in_case_survive_the_job(spark, tmp_folder):
+    os.mkdir(f"{tmp_folder}/in")
+    write(f"{tmp_folder}/in", "a.csv", "age,Age,,note,note\n30,x,1,2,3\n99,y,1,2,3\n")
+    clean_csv_files(spark, f"{tmp_folder}/in", f"{tmp_folder}/out")
+    df = read_csv(spark, f"{tmp_folder}/out")
+    assert df.columns == ["age", "Age", "_c2", "note3", "note4"]
+    assert sorted(map(tuple, df.collect()), key=str) == [("30", "x", "1", "2", "3"), (None, "y", "1", "2", "3")]
+
+
+def test_a_line_break_in_a_header_name(spark, tmp_folder):
+    write(tmp_folder, "a.csv", 'age,"of\nclub"\n30,x\n')
+    df = read_csv(spark, tmp_folder)
+    assert df.columns == ["age", "of\nclub"] and [tuple(r) for r in df.collect()] == [("30", "x")]
+
+
 def test_roundtrip_keeps_nulls_empty_strings_and_text(spark, small, tmp_folder):
     raw = queries.player_rows(spark, small)
     target = os.path.join(tmp_folder, "out")
