@@ -29,7 +29,7 @@ from colscrub.functions.rules import (
     WORK_RATE,
     Rule,
 )
-from colscrub.operators import quality, stats
+from colscrub.operators import deliveries, quality, stats
 from colscrub.operators.table import clean_column, clean_table, select_column
 from colscrub.operators.value_counts import rule_value_counts
 from colscrub.sources.tables import read_table
@@ -229,3 +229,22 @@ def column_profile(spark, folder):
 def approx_column_profile(spark, folder):
     """Sketched distinct counts and medians of the numeric cleaned columns, in one pass."""
     return stats.approx_column_profile(clean_players(spark, folder))
+
+
+# --- deliveries -------------------------------------------------------------
+
+
+def _feeds(spark, folder) -> list[tuple[DataFrame, DataFrame]]:
+    """The weekly and the midweek feeds, each as its list of files and its rows."""
+    names = [("feed_files", "player_rows"), ("midweek_files", "midweek_rows")]
+    return [(read_table(spark, folder, files), read_table(spark, folder, rows)) for files, rows in names]
+
+
+def feed_version_summary(spark, folder):
+    """Per feed version: files, rows, late files and reject rate, over weekly and midweek feeds."""
+    return deliveries.feed_version_summary(_feeds(spark, folder))
+
+
+def resent_files(spark, folder):
+    """Feed files that repeat an earlier file's rows under a new name."""
+    return deliveries.resent_files(_feeds(spark, folder))
