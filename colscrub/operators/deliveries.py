@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colscrub.functions.rules import Rule
-from colscrub.operators.quality import reject_rate_by_file, union_all
+from colscrub.operators.quality import chunks, reject_rate_by_file, union_all
 from colscrub.operators.table import col
 from colscrub.profiles import PLAYER_COLUMNS, PLAYER_PROFILE
 
@@ -21,6 +21,17 @@ from colscrub.profiles import PLAYER_COLUMNS, PLAYER_PROFILE
 RESENT_PERCENT = 90
 
 
+def _cells_by_file(rows: DataFrame, profile: Mapping[str, Rule]) -> DataFrame:
+    """``rows`` and ``rejected_cells`` per file, counted in narrow chunks of columns."""
+    parts = [
+        reject_rate_by_file(rows.select("file_name", *[col(c) for c in chunk]), profile)
+        for chunk in chunks([c for c in rows.columns if c in profile])
+    ]
+    return union_all(parts).groupBy("file_name").agg(
+        F.max("rows").alias("rows"), F.sum("rejected_cells").alias("rejected_cells")
+    )
+
+
 def feed_version_summary(
     feeds: Sequence[tuple[DataFrame, DataFrame]], profile: Mapping[str, Rule] = PLAYER_PROFILE
 ) -> DataFrame:
@@ -39,7 +50,7 @@ def feed_version_summary(
     )
     per_file = union_all([
         files.select("file_name", "update_version", "arrived_at").join(
-            reject_rate_by_file(rows, profile), "file_name", "full_outer"
+            _cells_by_file(rows, profile), "file_name", "full_outer"
         )
         for files, rows in feeds
     ])

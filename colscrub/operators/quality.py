@@ -171,18 +171,23 @@ def repeated_ids_per_version(
     files.  The distinct counts aggregate first on ``(key, row)`` and
     ``(key, file)``, which spreads a hot key over many tasks before the final,
     per-key merge of small partial counts.
+
+    Repeated keys are found first, from the two key columns alone, so only their
+    rows are cleaned and shuffled in full.
     """
     row_cols = [c for c in clean.columns if c != file_column]
     keyed = clean.where(col(id_column).isNotNull() & col(version_column).isNotNull())
+    key = [id_column, version_column]
+    repeated = keyed.groupBy(*[col(c) for c in key]).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
     whole_row = F.struct(*[col(c) for c in row_cols])
     return (
-        keyed.groupBy(col(id_column).alias(id_column), col(version_column).alias(version_column))
+        keyed.join(repeated, key, "left_semi")
+        .groupBy(col(id_column).alias(id_column), col(version_column).alias(version_column))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(whole_row).alias("distinct_rows"),
             F.count_distinct(col(file_column)).alias("files"),
         )
-        .where(F.col("rows") > 1)
     )
 
 
