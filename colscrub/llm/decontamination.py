@@ -2,12 +2,13 @@
 
 Each word is reduced to a template word: numbers, units after the form of a
 measure, and capitalised words become typed placeholders, and other words their
-lower case.  Windows of eight template words of the corpus are joined with those
-of the benchmark by hash.  Two checks follow on the matched places.  The template
-words must really be equal, and the placeholders must be filled consistently: at
-one alignment, each value of the benchmark text always stands for the same value
-in the document.  A document holds an item if the consistent windows make up a
-large enough share of the item's windows.
+lower case.  A word that starts a sentence counts as capitalised in any case, so
+that text put in lower case still matches where it names little.  Windows of eight
+template words of the corpus are joined with those of the benchmark by hash.  Two
+checks follow on the matched places.  The template words must really be equal, and
+the placeholders must be filled consistently: at one alignment, each value of the
+benchmark text always stands for the same value in the document.  A document holds
+an item if the consistent windows make up a large enough share of the item's windows.
 
 Benchmark windows with more placeholders than plain words match almost anything
 and are not used.  Items shorter than a window count as one window of their own
@@ -30,6 +31,8 @@ LEAST_SHARE = 0.5
 MOST_SENT = 1_000_000
 
 PUNCTUATION = ".,;:!?\"'()[]{}"
+#: Put before a lower-case word that starts a sentence.
+START = "\x01"
 UNITS = (
     "mm cm m km mg g kg t ml l s min h w kw v a hz inch inches foot feet yard yards mile miles ounce ounces pound pounds "
     "gram grams kilogram kilograms meter meters metre metres kilometer kilometers kilometre kilometres liter liters litre litres "
@@ -38,8 +41,9 @@ UNITS = (
 
 
 def words(text: Column) -> Column:
-    """The words of a text without punctuation."""
-    plain = F.translate(F.coalesce(text, F.lit("")), PUNCTUATION, "")
+    """The words of a text without punctuation, with ``START`` before lower-case ones that start a sentence."""
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"(^|[.!?]\s+)(?=\p{Ll})", "$1" + START)
+    plain = F.translate(marked, PUNCTUATION, "")
     return F.filter(F.split(plain, r"[ \t\n\r\x0B\f]+"), lambda w: w != "")
 
 
@@ -49,7 +53,7 @@ def template(word: Column) -> Column:
     first = F.substring(word, 1, 1)
     return (
         F.when(first.between("0", "9") | (first.isin(*"+-$€£") & F.substring(word, 2, 1).between("0", "9")), F.lit("<number>"))
-        .when(first != F.substring(lower, 1, 1), F.lit("<name>"))
+        .when((first != F.substring(lower, 1, 1)) | (first == START), F.lit("<name>"))
         .when(lower.isin(*[u for u in UNITS if len(u) > 1]), F.lit("<unit>"))
         .otherwise(lower)
     )
@@ -108,8 +112,9 @@ def find_benchmark_items(df: DataFrame, items: DataFrame, doc_id: str = "doc_id"
         .join(known, ["length", "window"])
         .where(F.transform("words", template) == F.col("item_templates"))
     )
+    value = lambda word: F.lower(F.translate(word, START, ""))
     slots = F.filter(
-        F.zip_with("item_words", "words", lambda a, b: F.struct(F.lower(a).alias("item"), F.lower(b).alias("document"), template(a).alias("type"))),
+        F.zip_with("item_words", "words", lambda a, b: F.struct(value(a).alias("item"), value(b).alias("document"), template(a).alias("type"))),
         lambda s: s.type.startswith("<"),
     )
     filled = F.array_distinct(F.flatten(F.collect_set(slots)))

@@ -13,7 +13,7 @@ def test_items_in_documents(spark):
         1: "intro words " + ITEM + " more words",
         2: "before\n" + OTHER.replace("kilometers", "yards") + "\nafter",
         3: "Anna has apples. They walk home together with her brother and talk of many other things on the way.",
-        4: "here are Five plain words of text.",
+        4: "here are five Plain words of text.",
         5: None,
         6: "",
         7: "LOUD WORDS " * 50,
@@ -35,3 +35,11 @@ def test_placeholders_must_be_filled_consistently(spark):
     docs = [(1, item.replace("4", "9")), (2, item.replace("4", "9", 1).replace("4", "8", 1))]
     found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
     assert [r.key.id for r in found] == [1]
+
+
+def test_text_in_another_case(spark):
+    item = "The river rises in the hills and runs south. It passes two old mills. Then it meets the sea near a small harbour."
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = [(1, item.lower()), (2, "so they say: " + item.lower() + " and so on"), (3, item.replace("It", "it")), (4, item.lower().replace("river", "road").replace("two", "no").replace("meets", "leaves"))]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted(r.key.id for r in found) == [1, 2, 3]
