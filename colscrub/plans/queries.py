@@ -29,7 +29,7 @@ from colscrub.functions.rules import (
     WORK_RATE,
     Rule,
 )
-from colscrub.operators import deliveries, quality, stats
+from colscrub.operators import deliveries, players, quality, stats
 from colscrub.operators.table import clean_column, clean_table, select_column
 from colscrub.operators.value_counts import rule_value_counts
 from colscrub.sources.tables import read_table
@@ -248,3 +248,27 @@ def feed_version_summary(spark, folder):
 def resent_files(spark, folder):
     """Feed files that repeat an earlier file's rows under a new name."""
     return deliveries.resent_files(_feeds(spark, folder))
+
+
+# --- players over versions --------------------------------------------------
+
+
+def load_players(spark, folder):
+    """The cleaned player table with one row per player and feed version, the one delivered last."""
+    return players.latest_players(player_rows(spark, folder), read_table(spark, folder, "feed_files"))
+
+
+def _reported_players(spark, folder):
+    """The rows of ``load_players`` with only the columns that reports use, so that only those are read."""
+    rows = player_rows(spark, folder).select("file_name", "index", "id", "update_version", *players.REPORTED)
+    return players.latest_players(rows, read_table(spark, folder, "feed_files"))
+
+
+def player_changes(spark, folder):
+    """How each player's rating, value, wage and team changed from one feed version to the next."""
+    return players.player_changes(_reported_players(spark, folder))
+
+
+def team_report(spark, folder):
+    """Teams per feed version: squad size, age, rating, market value and wages."""
+    return players.team_report(_reported_players(spark, folder))
