@@ -1,18 +1,19 @@
 """Finding benchmark questions in a corpus, with changed numbers, names and units too.
 
-Each word is reduced to a template word: numbers, units after the form of a
+Windows of eight words of the corpus are joined with those of the benchmark by hash,
+in two forms.  The lower-cased words find verbatim text in any letter case.  The
+template words find text with other values: numbers, units after the form of a
 measure, and capitalised words become typed placeholders, and other words their
-lower case.  Windows of eight template words of the corpus are joined with those
-of the benchmark by hash.  Two checks follow on the matched places.  The template
-words must really be equal, and the placeholders must be filled consistently: at
-one alignment, each value of the benchmark text always stands for the same value
-in the document.  A document holds an item if the consistent windows make up a
-large enough share of the item's windows.
+lower case.  Two checks follow on the matched places.  The words must really be
+equal in that form, and placeholders must be filled consistently: at one alignment,
+each value of the benchmark text always stands for the same value in the document.
+A document holds an item if the windows found in either form make up a large enough
+share of the item's windows.
 
 Benchmark windows with more placeholders than plain words match almost anything
 and are not used.  Items shorter than a window count as one window of their own
-length; those under ``SHORTEST`` words are not searched for.  Null and empty
-texts match nothing.  Rows that repeat both id and text count as one document.
+length; those under ``SHORTEST`` words are not searched for.  Null and
+empty texts match nothing.  Rows that repeat both id and text count as one document.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from colscrub.llm.common import KEY_PARTS, document_key, materialise, quoted, read_table
 
 WINDOW = 8
+#: Words that a window needs for its placeholders to be used.
 SHORTEST = 5
 #: Share of an item's windows that a document must hold.
 LEAST_SHARE = 0.5
@@ -55,46 +57,72 @@ def template(word: Column) -> Column:
     )
 
 
-def _windows(templates: str, length: Column) -> Column:
-    """A hash for each window of ``length`` template words, by start."""
-    starts = F.sequence(F.lit(1), F.size(templates) - length + 1)
-    return F.transform(F.when(F.size(templates) >= length, starts), lambda i: F.xxhash64(F.slice(templates, i, length)))
+def _windows(hashes: Column, length: int) -> Column:
+    """A hash for each window of ``length`` hashed words, by start."""
+    starts = F.sequence(F.lit(1), F.size(hashes) - length + 1)
+    return F.transform(F.when(F.size(hashes) >= length, starts), lambda i: F.xxhash64(F.slice(hashes, i, length)))
 
 
 def benchmark_windows(items: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """The usable windows of each item: ``item``, ``item_start``, ``length``, ``window``, its words, and ``n_windows`` of the item."""
-    length = F.least(F.size("templates"), F.lit(WINDOW))
+    """The windows of each item, once as lower-cased words (``exact``) and, if ``usable``, once as template words:
+    ``item``, ``item_start``, ``length``, ``window``, its words and their form, and ``n_usable`` and ``n_windows`` of the item."""
+    templates = F.transform("item_words", template)
+    placeholders = F.size(F.filter("templates", lambda t: t.startswith("<")))
     rows = (
         items.select(quoted(item_id).alias("item"), words(quoted(text)).alias("words"))
-        .withColumn("templates", F.transform("words", template))
-        .where(F.size("templates") >= SHORTEST)
-        .withColumn("length", length)
-        .select("item", "length", "words", "templates", F.posexplode(_windows("templates", F.col("length"))).alias("item_start", "window"))
-        .select("item", "length", "item_start", "window", *[F.slice(c, F.col("item_start") + 1, F.col("length")).alias(f"item_{c}") for c in ("words", "templates")])
-        .where(2 * F.size(F.filter("item_templates", lambda t: t.startswith("<"))) <= F.col("length"))
-        .dropDuplicates(["item", "window", "item_start", "item_words"])
+        .where(F.size("words") > 0)
+        .withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
+        .select("item", "length", "words", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))).alias("item_start"))
+        .select("item", "length", "item_start", F.slice("words", F.col("item_start") + 1, F.col("length")).alias("item_words"))
+        .distinct()
+        .withColumn("templates", templates)
+        .withColumn("usable", (F.col("length") >= SHORTEST) & (2 * placeholders <= F.col("length")))
+        .where("usable")
+    )
+    sizes = rows.groupBy(F.col("item").alias("of")).agg(
+        F.count_distinct(F.when(F.col("usable"), F.col("item_start"))).alias("n_usable"),
+        F.count_distinct(F.struct("item_start", "usable")).alias("n_windows"),
+    )
+    forms = F.array(
+        F.struct(F.lit(True).alias("exact"), F.transform("item_words", F.lower).alias("item_form")),
+        F.struct(F.lit(False).alias("exact"), F.col("templates").alias("item_form")),
+    )
+    return (
+        rows.withColumn("form", F.explode(forms))
+        .select("item", "length", "item_start", "item_words", "usable", "form.*")
+        .where(F.col("exact") | F.col("usable"))
+        .withColumn("window", F.xxhash64(F.transform("item_form", lambda w: F.xxhash64(w))))
+        .join(sizes, F.col("item").eqNullSafe(F.col("of")))
+        .drop("of")
     )
-    sizes = rows.groupBy(F.col("item").alias("of")).agg(F.count_distinct("item_start").alias("n_windows"))
-    return rows.join(sizes, F.col("item").eqNullSafe(F.col("of"))).drop("of")
 
 
 def find_benchmark_items(df: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
     """One row for each document and item it holds: the parts of ``document_key`` in ``key``,
-    ``item``, ``n_found`` and ``n_windows`` of the item."""
+    ``item``, and ``n_found`` of ``n_windows`` windows, counted over the item's usable windows or over all, whichever share is larger."""
     known = materialise(benchmark_windows(items), "benchmark-windows")
-    hashes = known.select("window", "length").distinct()
-    lengths = sorted(r.length for r in known.select("length").distinct().collect())
+    hashes = known.select("window").distinct()
+    kinds = sorted((r.exact, r.length) for r in known.select("exact", "length").distinct().collect())
     if hashes.count() <= MOST_SENT:
         hashes = F.broadcast(hashes)
-    found = F.array(*[F.struct(F.lit(n).alias("length"), _windows("templates", F.lit(n)).alias("windows")) for n in lengths or [WINDOW]])
-    templates = F.transform(words(quoted(text)), template)
+    found = F.array(
+        *[
+            F.struct(F.lit(exact).alias("exact"), F.lit(n).alias("length"), _windows(F.col("lowered" if exact else "templates"), n).alias("windows"))
+            for exact, n in kinds or [(True, WINDOW)]
+        ]
+    )
     places = (
-        df.select(document_key(doc_id, text).alias("key"), templates.alias("templates"))
+        df.select(document_key(doc_id, text).alias("key"), words(quoted(text)).alias("words"))
+        .select(
+            "key",
+            F.transform("words", lambda w: F.xxhash64(template(w))).alias("templates"),
+            F.transform("words", lambda w: F.xxhash64(F.lower(w))).alias("lowered"),
+        )
         .select("key", F.explode(found).alias("found"))
-        .select("key", F.col("found.length").alias("length"), F.posexplode("found.windows").alias("start", "window"))
-        .join(hashes, ["length", "window"])
+        .select("key", "found.exact", "found.length", F.posexplode("found.windows").alias("start", "window"))
+        .join(hashes, "window")
         .groupBy("key")
-        .agg(F.collect_set(F.struct("length", "start", "window")).alias("places"))
+        .agg(F.collect_set(F.struct("exact", "length", "start", "window")).alias("places"))
     )
     # Back to the texts of the documents with a match, for the words at the matched places.
     places = places.select(*[F.col(f"key.{part}").alias(f"key {part}") for part in KEY_PARTS], "places")
@@ -105,8 +133,8 @@ def find_benchmark_items(df: DataFrame, items: DataFrame, doc_id: str = "doc_id"
         .select(key.alias("key"), words(quoted(text)).alias("words"), "places")
         .select("key", "words", F.explode("places").alias("place"))
         .select("key", "place.*", F.slice("words", F.col("place.start") + 1, F.col("place.length")).alias("words"))
-        .join(known, ["length", "window"])
-        .where(F.transform("words", template) == F.col("item_templates"))
+        .join(known, ["exact", "length", "window"])
+        .where(F.when(F.col("exact"), F.transform("words", F.lower)).otherwise(F.transform("words", template)) == F.col("item_form"))
     )
     slots = F.filter(
         F.zip_with("item_words", "words", lambda a, b: F.struct(F.lower(a).alias("item"), F.lower(b).alias("document"), template(a).alias("type"))),
@@ -114,14 +142,19 @@ def find_benchmark_items(df: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     )
     filled = F.array_distinct(F.flatten(F.collect_set(slots)))
     aligned = (
-        matched.groupBy("key", "item", "n_windows", (F.col("start") - F.col("item_start")).alias("shift"))
-        .agg(filled.alias("filled"), F.collect_set("item_start").alias("item_starts"))
-        .where(F.size("filled") == F.size(F.array_distinct(F.transform("filled", lambda s: F.struct(s.item, s.type)))))
+        matched.groupBy("key", "item", "n_usable", "n_windows", "exact", (F.col("start") - F.col("item_start")).alias("shift"))
+        .agg(filled.alias("filled"), F.collect_set(F.struct("item_start", "usable")).alias("item_places"))
+        .where(F.col("exact") | (F.size("filled") == F.size(F.array_distinct(F.transform("filled", lambda s: F.struct(s.item, s.type))))))
     )
+    of = lambda n, total: F.when(total > 0, F.struct((n / total).alias("share"), n.alias("n_found"), total.alias("n_windows")))
+    all_places = F.array_distinct(F.flatten(F.collect_list("item_places")))
+    usable_places = F.size(F.array_distinct(F.transform(F.filter("all_places", lambda p: p.usable), lambda p: p.item_start)))
     return (
-        aligned.groupBy("key", "item", "n_windows")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("item_starts")))).alias("n_found"))
-        .where(F.col("n_found") >= least_share * F.col("n_windows"))
+        aligned.groupBy("key", "item", "n_usable", "n_windows")
+        .agg(all_places.alias("all_places"))
+        .select("key", "item", F.greatest(of(usable_places, F.col("n_usable")), of(F.size("all_places"), F.col("n_windows"))).alias("best"))
+        .where(F.col("best.share") >= least_share)
+        .select("key", "item", "best.n_found", "best.n_windows")
     )
 
 

@@ -22,9 +22,9 @@ def test_items_in_documents(spark):
     rows = [(i, t, "x") for i, t in texts.items()] + [(None, ITEM, None), (1, texts[1], "y")]
     df = spark.createDataFrame(rows, "doc_id long, text string, item string")
     found = {(None if r.key.no_id else r.key.id, r.item) for r in find_benchmark_items(df, items).collect()}
-    assert found == {(1, 1), (2, 1), (None, 1)}
+    assert found == {(1, 1), (2, 1), (None, 1), (4, 4)}
     left = remove_contaminated(df, items)
-    assert left.columns == df.columns and sorted(r.doc_id for r in left.collect()) == [3, 4, 5, 6, 7, 8]
+    assert left.columns == df.columns and sorted(r.doc_id for r in left.collect()) == [3, 5, 6, 7, 8]
     assert remove_contaminated(df, items.limit(0)).count() == len(rows)
     assert find_benchmark_items(df.limit(0), items).count() == 0
 
@@ -35,3 +35,19 @@ def test_placeholders_must_be_filled_consistently(spark):
     docs = [(1, item.replace("4", "9")), (2, item.replace("4", "9", 1).replace("4", "8", 1))]
     found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
     assert [r.key.id for r in found] == [1]
+
+
+def test_text_in_another_case(spark):
+    item = "The river rises in the hills and runs south. It passes two old mills. Then it meets the sea near a small harbour."
+    items = spark.createDataFrame([(1, item), (2, ITEM)], "item_id long, text string")
+    docs = [
+        (1, item.lower()),
+        (2, "so they say: " + item.lower() + " and so on"),
+        (3, item.replace("It", "it")),
+        (4, item.lower().replace("river", "road").replace("two", "no").replace("meets", "leaves")),
+        (5, "Notice: " + item.upper()),
+        (6, ITEM.upper()),
+        (7, ITEM.lower()),
+    ]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r.key.id, r.item) for r in found) == [(1, 1), (2, 1), (3, 1), (5, 1), (6, 2), (7, 2)]
