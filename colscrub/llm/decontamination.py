@@ -10,9 +10,10 @@ each value of the benchmark text always stands for the same value in the documen
 A document holds an item if the windows found in either form make up a large enough
 share of the item's windows.
 
-Benchmark windows with more placeholders than plain words match almost anything
-and are not used.  Items shorter than a window count as one window of their own
-length; those under ``SHORTEST`` words are not searched for.  Null and
+Template windows with more placeholders than plain words, or of fewer than
+``SHORTEST`` words, match almost anything.  Such windows are found by their
+lower-cased words only.  Items shorter than a window count as one window of their
+own length, so an item of one word is found in every text with that word.  Null and
 empty texts match nothing.  Rows that repeat both id and text count as one document.
 """
 
@@ -77,7 +78,6 @@ def benchmark_windows(items: DataFrame, item_id: str = "item_id", text: str = "t
         .distinct()
         .withColumn("templates", templates)
         .withColumn("usable", (F.col("length") >= SHORTEST) & (2 * placeholders <= F.col("length")))
-        .where("usable")
     )
     sizes = rows.groupBy(F.col("item").alias("of")).agg(
         F.count_distinct(F.when(F.col("usable"), F.col("item_start"))).alias("n_usable"),

@@ -22,9 +22,9 @@ def test_items_in_documents(spark):
     rows = [(i, t, "x") for i, t in texts.items()] + [(None, ITEM, None), (1, texts[1], "y")]
     df = spark.createDataFrame(rows, "doc_id long, text string, item string")
     found = {(None if r.key.no_id else r.key.id, r.item) for r in find_benchmark_items(df, items).collect()}
-    assert found == {(1, 1), (2, 1), (None, 1), (4, 4)}
+    assert found == {(1, 1), (2, 1), (None, 1), (4, 4), (8, 2)}
     left = remove_contaminated(df, items)
-    assert left.columns == df.columns and sorted(r.doc_id for r in left.collect()) == [3, 5, 6, 7, 8]
+    assert left.columns == df.columns and sorted(r.doc_id for r in left.collect()) == [3, 5, 6, 7]
     assert remove_contaminated(df, items.limit(0)).count() == len(rows)
     assert find_benchmark_items(df.limit(0), items).count() == 0
 
@@ -51,3 +51,11 @@ def test_text_in_another_case(spark):
     ]
     found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
     assert sorted((r.key.id, r.item) for r in found) == [(1, 1), (2, 1), (3, 1), (5, 1), (6, 2), (7, 2)]
+
+
+def test_items_of_values_or_few_words(spark):
+    texts = {1: "12 30 42 54 = 7 8 15 23 31", 2: "Ada Ben Cleo Dan Eve Finn Gus Hal Ida Jon", 3: "Name three primes"}
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    docs = [(i, f"so: {t} ok") for i, t in texts.items()] + [(4, "13 31 44 57 = 6 9 15 24 33"), (5, "Kim Lea Max Ned Ola Pia Quin Ron Sue Tom"), (6, "name two primes")]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r.key.id, r.item) for r in found) == [(1, 1), (2, 2), (3, 3)]
