@@ -2,10 +2,11 @@
 
 Every run of three consecutive lines is a window.  Windows overlap, so a longer
 repeated passage is a chain of repeated windows.  For each repeated window the
-first occurrence (by document id, text fingerprint, then position) stays, and
-the lines that later occurrences cover are removed together.  A line that the
-first occurrence of some repeated window covers always stays, so every window
-of the corpus is still found in it afterwards.
+first occurrence (by document id, text fingerprint, then position) counts as the
+original.  Lines that repeat a window of an earlier document are removed.  Lines that
+repeat a window of the same document are removed too, unless the first occurrence
+of some repeated window covers them.  The text of each removed line stays in the
+document of the original or in an earlier one.
 
 Lines without any word are not part of windows and stay.  Documents with
 fewer than three lines with words stay as they are, like null and empty texts.
@@ -39,9 +40,12 @@ def repeated_lines(windows: DataFrame) -> DataFrame:
     """For each ``key`` the lines to remove, as places among its lines with words."""
     place = F.struct("key", "start")
     first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(F.col("first") != F.col("last"))
-    found = windows.join(first.select("window", "first"), "window").select("key", "start", (place == F.col("first")).alias("is_first"))
+    found = windows.join(first.select("window", "first"), "window").select(
+        "key", "start", (place == F.col("first")).alias("is_first"), (F.col("key") != F.col("first.key")).alias("from_earlier")
+    )
     places = lambda wanted: F.flatten(F.transform(F.collect_set(F.when(wanted, F.col("start"))), lambda s: F.sequence(s, s + WINDOW - 1)))
-    lines = F.array_except(places(~F.col("is_first")), places(F.col("is_first")))
+    repeated_within = F.array_except(places(~F.col("is_first") & ~F.col("from_earlier")), places(F.col("is_first")))
+    lines = F.array_union(places(F.col("from_earlier")), repeated_within)
     return found.groupBy("key").agg(lines.alias("lines")).where(F.size("lines") > 0)
 
 

@@ -17,10 +17,14 @@ def expected(rows):
             w = tuple(parts[k] for k in lines[s : s + 3])
             first.setdefault(w, (i, s))
             windows.append((i, w, s, lines[s : s + 3]))
-    cut, keep = set(), set()
+    cut, cut_within, keep = set(), set(), set()
     for i, w, s, places in windows:
-        (keep if first[w] == (i, s) and sum(x[1] == w for x in windows) > 1 else cut if first[w] != (i, s) else set()).update((i, k) for k in places)
-    return {i: "\n".join(x for k, x in enumerate(text.split("\n")) if (i, k) not in cut - keep) for i, text in rows}
+        if first[w] != (i, s):
+            (cut_within if first[w][0] == i else cut).update((i, k) for k in places)
+        elif sum(x[1] == w for x in windows) > 1:
+            keep.update((i, k) for k in places)
+    cut |= cut_within - keep
+    return {i: "\n".join(x for k, x in enumerate(text.split("\n")) if (i, k) not in cut) for i, text in rows}
 
 
 def test_matches_plain_version(spark):
@@ -45,6 +49,14 @@ def test_odd_rows(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_passage_in_a_text_that_is_copied_itself(spark):
+    passage = "one\ntwo\nthree\nfour"
+    around = f"a\nb\n{passage}\nc\nd"
+    rows = [(1, passage), (2, around), (3, around)]
+    out = remove_repeated_lines(spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA))
+    assert {r.doc_id: r.text for r in out.collect()} == {1: passage, 2: "a\nb\nc\nd", 3: ""}
+
+
 def test_no_python_in_plan(spark, small, capsys):
     deduplicated_lines(spark, small).explain()
     plan = capsys.readouterr().out
