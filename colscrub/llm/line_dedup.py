@@ -8,8 +8,9 @@ repeat a window of the same document are removed too, unless the first occurrenc
 of some repeated window covers them.  The text of each removed line stays in the
 document of the original or in an earlier one.
 
-Lines without any word are not part of windows and stay.  Documents with
-fewer than three lines with words stay as they are, like null and empty texts.
+Lines without any word are not part of windows and stay.  A text with only one or
+two lines with words is one window, so its exact copies are removed.  Null and
+empty texts stay as they are.
 Rows that repeat both id and text count as one document and are treated alike.
 All other columns pass through unchanged.
 """
@@ -29,9 +30,9 @@ def line_windows(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     lines = F.filter(F.split(quoted(text), "\n"), lambda line: line.rlike(r"[^ \t\r\x0B\f]"))
     hashes = F.transform(lines, lambda line: F.xxhash64(F.lit(3), line, F.lit(5)))
     plain = F.transform(lines, lambda line: F.xxhash64(line))
-    rows = df.select(document_key(doc_id, text).alias("key"), plain.alias("a"), hashes.alias("b")).where(F.size("a") >= WINDOW)
+    rows = df.select(document_key(doc_id, text).alias("key"), plain.alias("a"), hashes.alias("b")).where(F.size("a") > 0)
     at = lambda name, k: F.get(F.col(name), F.col("start") + k)
-    return rows.select("key", "a", "b", F.explode(F.sequence(F.lit(0), F.size("a") - WINDOW)).alias("start")).select(
+    return rows.select("key", "a", "b", F.explode(F.sequence(F.lit(0), F.greatest(F.size("a") - WINDOW, F.lit(0)))).alias("start")).select(
         "key", "start", hash128(*[at(name, k) for k in range(WINDOW) for name in ("a", "b")]).alias("window")
     )
 

@@ -13,7 +13,7 @@ def expected(rows):
     for i, text in rows:
         lines = [k for k, x in enumerate(text.split("\n")) if x.strip(" \t\r\x0b\f")]
         parts = text.split("\n")
-        for s in range(len(lines) - 2):
+        for s in range(max(len(lines) - 2, min(len(lines), 1))):
             w = tuple(parts[k] for k in lines[s : s + 3])
             first.setdefault(w, (i, s))
             windows.append((i, w, s, lines[s : s + 3]))
@@ -57,6 +57,12 @@ def test_passage_in_a_text_that_is_copied_itself(spark):
     assert {r.doc_id: r.text for r in out.collect()} == {1: passage, 2: "a\nb\nc\nd", 3: ""}
 
 
+def test_copies_of_short_texts(spark):
+    rows = [(1, "one line"), (2, "one line"), (3, "two\n\nlines"), (4, "two\nlines"), (5, "two"), (6, "one line\nmore"), (7, " ")]
+    out = remove_repeated_lines(spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA))
+    assert {r.doc_id: r.text for r in out.collect()} == dict(rows) | {2: "", 4: ""}
+
+
 def test_no_python_in_plan(spark, small, capsys):
     deduplicated_lines(spark, small).explain()
     plan = capsys.readouterr().out
