@@ -18,8 +18,11 @@ from colscrub.llm.shingle_join import remove_similar
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any language, and label those without a label."""
-    found = identify_languages(docs, learn_languages(docs), docs.columns).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents whose text is null or has no letter, and label those without a label.
+
+    If no row has a label to learn from, the others stay, labelled as undetermined."""
+    found = identify_languages(docs, learn_languages(docs), docs.columns)
+    found = found.where((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -19,3 +19,10 @@ def test_stages_keep_columns_and_only_remove_rows(spark, data_root, tables):
         ids = left
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert tokens.count() == docs.count() and "token_ids" in tokens.columns
+
+
+def test_documents_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "some plain text", None), (2, None, None), (3, "12 + 3", None), (4, "другой текст", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, "und"), (4, "und")]
