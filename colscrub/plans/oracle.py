@@ -8,14 +8,24 @@ used to test the Spark jobs, never to run them.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
+FOLDER = resources.files("colscrub.plans") / "sql"
+
+
+def shared_sql(name: str) -> str:
+    """A subquery that several statements use, from ``sql/shared``."""
+    return (FOLDER / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def sql_texts() -> dict[str, str]:
-    """``{job name: SQL text}`` for every job that has expected-result SQL."""
-    folder = resources.files("colscrub.plans") / "sql"
+    """``{job name: SQL text}`` for every job that has expected-result SQL.
+
+    ``{name}`` in a statement stands for the shared subquery of that name."""
     return {
-        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
-        for entry in folder.iterdir()
+        entry.name[: -len(".sql")]: re.sub(r"\{([a-z_]+)\}", lambda m: shared_sql(m[1]), entry.read_text(encoding="utf-8"))
+        for entry in FOLDER.iterdir()
         if entry.name.endswith(".sql")
     }

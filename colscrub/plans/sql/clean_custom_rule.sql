@@ -2,17 +2,17 @@
 -- 32-bit float arithmetic (value and release_clause in millions, wage in thousands).
 SELECT
   CASE WHEN regexp_matches(trim("index", ' '), '^[ \t\n\x0B\f\r]*[+-]?[0-9]+(\.[0-9]*)?[ \t\n\x0B\f\r]*$') THEN TRY_CAST(regexp_extract(trim("index", ' '), '^[ \t\n\x0B\f\r]*([+-]?[0-9]+)', 1) AS INTEGER) END AS "index",
-  CASE WHEN regexp_matches(trim("profile_url", ' '), '^[hH][tT][tT][pP][sS]?://(([a-zA-Z0-9]([a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?\.)+[a-zA-Z]{2,6}\.?|[lL][oO][cC][aA][lL][hH][oO][sS][tT]|[0-9]{1,3}(\.[0-9]{1,3}){3})(:[0-9]+)?(/|[/?][^ \t\n\x0B\f\r]+)?\n?$') THEN trim("profile_url", ' ') END AS "profile_url",
+  CASE WHEN trim("profile_url", ' ') IN (FROM well_formed_urls) THEN trim("profile_url", ' ') END AS "profile_url",
   CASE WHEN regexp_matches(trim("update_version", ' '), '^[0-9]{6}\n?$') THEN trim("update_version", ' ') END AS "update_version",
-  CASE WHEN regexp_matches(trim("picture_url", ' '), '^[hH][tT][tT][pP][sS]?://(([a-zA-Z0-9]([a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?\.)+[a-zA-Z]{2,6}\.?|[lL][oO][cC][aA][lL][hH][oO][sS][tT]|[0-9]{1,3}(\.[0-9]{1,3}){3})(:[0-9]+)?(/|[/?][^ \t\n\x0B\f\r]+)?\n?$') THEN trim("picture_url", ' ') END AS "picture_url",
+  CASE WHEN trim("picture_url", ' ') IN (FROM well_formed_urls) THEN trim("picture_url", ' ') END AS "picture_url",
   trim("full_name", ' ') AS "full_name",
   trim("short_name", ' ') AS "short_name",
   CASE WHEN regexp_matches(trim("age", ' '), '^[0-9]{2}\n?$') AND CAST(substr(trim("age", ' '), 1, 2) AS INTEGER) BETWEEN 16 AND 65 THEN CAST(substr(trim("age", ' '), 1, 2) AS INTEGER) END AS "age",
   CASE WHEN regexp_matches(trim("overall_rating", ' '), '^[0-9]{1,3}\n?$') AND CAST(regexp_extract(trim("overall_rating", ' '), '^([0-9]+)', 1) AS INTEGER) BETWEEN 0 AND 100 THEN CAST(regexp_extract(trim("overall_rating", ' '), '^([0-9]+)', 1) AS INTEGER) END AS "overall_rating",
   CASE WHEN regexp_matches(trim("potential", ' '), '^[0-9]{1,3}\n?$') AND CAST(regexp_extract(trim("potential", ' '), '^([0-9]+)', 1) AS INTEGER) BETWEEN 0 AND 100 THEN CAST(regexp_extract(trim("potential", ' '), '^([0-9]+)', 1) AS INTEGER) END AS "potential",
   trim("team_name", ' ') AS "team_name",
-  CASE WHEN regexp_matches(trim("team_profile_url", ' '), '^[hH][tT][tT][pP][sS]?://(([a-zA-Z0-9]([a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?\.)+[a-zA-Z]{2,6}\.?|[lL][oO][cC][aA][lL][hH][oO][sS][tT]|[0-9]{1,3}(\.[0-9]{1,3}){3})(:[0-9]+)?(/|[/?][^ \t\n\x0B\f\r]+)?\n?$') THEN trim("team_profile_url", ' ') END AS "team_profile_url",
-  CASE WHEN regexp_matches(trim("team_picture_url", ' '), '^[hH][tT][tT][pP][sS]?://(([a-zA-Z0-9]([a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?\.)+[a-zA-Z]{2,6}\.?|[lL][oO][cC][aA][lL][hH][oO][sS][tT]|[0-9]{1,3}(\.[0-9]{1,3}){3})(:[0-9]+)?(/|[/?][^ \t\n\x0B\f\r]+)?\n?$') THEN trim("team_picture_url", ' ') END AS "team_picture_url",
+  CASE WHEN trim("team_profile_url", ' ') IN (FROM well_formed_urls) THEN trim("team_profile_url", ' ') END AS "team_profile_url",
+  CASE WHEN trim("team_picture_url", ' ') IN (FROM well_formed_urls) THEN trim("team_picture_url", ' ') END AS "team_picture_url",
   regexp_replace(trim("team_contract", ' '), '["\t\n\x0B\f\r ]', '', 'g') AS "team_contract",
   CASE WHEN regexp_matches(trim("id", ' '), '^[0-9]{1,8}\n?$') THEN trim("id", ' ') END AS "id",
   CASE WHEN regexp_matches(trim("height", ' '), '^([0-9]+\.?[0-9]*|\.[0-9]+)cm\n?$') AND TRY_CAST(regexp_extract(trim("height", ' '), '^([0-9.]+)', 1) AS DECIMAL(38,18)) BETWEEN 120 AND 240 THEN CAST(round(TRY_CAST(regexp_extract(trim("height", ' '), '^([0-9.]+)', 1) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS "height",

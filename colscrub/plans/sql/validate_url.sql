@@ -1,5 +1,6 @@
 -- validate_url: raw URLs, kept when they are well-formed HTTP(S) URLs.
-WITH v AS (
+WITH well_formed_urls AS ({well_formed_urls}),
+v AS (
   SELECT column_name, raw
   FROM (SELECT profile_url, picture_url, team_profile_url, team_picture_url FROM player_rows)
   UNPIVOT INCLUDE NULLS (raw FOR column_name IN (profile_url, picture_url, team_profile_url, team_picture_url))
@@ -10,6 +11,6 @@ g AS (
   GROUP BY column_name, raw
 )
 SELECT column_name, raw,
-       CASE WHEN regexp_matches(t, '^[hH][tT][tT][pP][sS]?://(([a-zA-Z0-9]([a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?\.)+[a-zA-Z]{2,6}\.?|[lL][oO][cC][aA][lL][hH][oO][sS][tT]|[0-9]{1,3}(\.[0-9]{1,3}){3})(:[0-9]+)?(/|[/?][^ \t\n\x0B\f\r]+)?\n?$') THEN t END AS cleaned,
+       CASE WHEN t IN (FROM well_formed_urls) THEN t END AS cleaned,
        n AS "rows"
 FROM g
