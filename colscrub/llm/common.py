@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from colscrub.plans.scratch import fresh_folder
 
@@ -31,12 +31,12 @@ def quoted(name: str) -> Column:
 def materialise(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    The table survives lost executors and cuts the lineage.  A session that
-    names no checkpoint folder (a local one) gets a fresh local folder.
+    The table survives lost executors and cuts the lineage.  A local session that
+    names no checkpoint folder gets a fresh local one; on a cluster that is an error.
     """
     spark = df.sparkSession
     context = spark.sparkContext
-    if not (context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+    if context.master.startswith("local") and not context.master.startswith("local-cluster") and not (context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
         context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     path = fresh_folder(spark, label)
     df.write.parquet(path)
@@ -51,10 +51,12 @@ def hash128(*columns: Column) -> Column:
 KEY_PARTS = ("no_id", "id", "print")
 
 
-def document_key(doc_id: str, text: str) -> Column:
-    """Identifies a document by id and text; never null, so that it can be joined on.
-    Rows that repeat both are one document."""
-    parts = (quoted(doc_id).isNull(), F.coalesce(quoted(doc_id), F.lit(0)), F.xxhash64(quoted(text)))
+def document_key(df: DataFrame, doc_id: str, text: str) -> Column:
+    """Identifies a document of ``df`` by id and text; never null, so that it can be joined on.
+    Rows that repeat both are one document.  Ids that aren't numbers are compared as text."""
+    number = isinstance(df.select(quoted(doc_id)).schema[0].dataType, NumericType)
+    known = F.coalesce(quoted(doc_id), F.lit(0)) if number else F.coalesce(quoted(doc_id).cast("string"), F.lit(""))
+    parts = (quoted(doc_id).isNull(), known, F.xxhash64(quoted(text)))
     return F.struct(*[part.alias(name) for name, part in zip(KEY_PARTS, parts, strict=True)])
 
 

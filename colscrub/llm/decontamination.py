@@ -112,7 +112,7 @@ def find_benchmark_items(df: DataFrame, items: DataFrame, doc_id: str = "doc_id"
         ]
     )
     places = (
-        df.select(document_key(doc_id, text).alias("key"), words(quoted(text)).alias("words"))
+        df.select(document_key(df, doc_id, text).alias("key"), words(quoted(text)).alias("words"))
         .select(
             "key",
             F.transform("words", lambda w: F.xxhash64(template(w))).alias("templates"),
@@ -126,11 +126,11 @@ def find_benchmark_items(df: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     )
     # Back to the texts of the documents with a match, for the words at the matched places.
     places = places.select(*[F.col(f"key.{part}").alias(f"key {part}") for part in KEY_PARTS], "places")
-    key = document_key(doc_id, text)
-    same = [key[part] == F.col(f"key {part}") for part in KEY_PARTS]
+    rows = df.select(document_key(df, doc_id, text).alias("key"), quoted(text).alias("text"))
+    same = [F.col(f"key.{part}") == F.col(f"key {part}") for part in KEY_PARTS]
     matched = (
-        df.join(places, same[0] & same[1] & same[2])
-        .select(key.alias("key"), words(quoted(text)).alias("words"), "places")
+        rows.join(places, same[0] & same[1] & same[2])
+        .select("key", words(F.col("text")).alias("words"), "places")
         .select("key", "words", F.explode("places").alias("place"))
         .select("key", "place.*", F.slice("words", F.col("place.start") + 1, F.col("place.length")).alias("words"))
         .join(known, ["exact", "length", "window"])
@@ -162,7 +162,7 @@ def remove_contaminated(df: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     """``df`` without the documents that hold a benchmark item."""
     found = materialise(find_benchmark_items(df, items, doc_id, text).select("key").distinct(), "contaminated")
     found = found.select(*[F.col(f"key.{part}").alias(f"key {part}") for part in KEY_PARTS])
-    key = document_key(doc_id, text)
+    key = document_key(df, doc_id, text)
     same = [key[part] == F.col(f"key {part}") for part in KEY_PARTS]
     return df.join(found, same[0] & same[1] & same[2], "left_anti")
 

@@ -30,7 +30,7 @@ def line_windows(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     lines = F.filter(F.split(quoted(text), "\n"), lambda line: line.rlike(r"[^ \t\r\x0B\f]"))
     hashes = F.transform(lines, lambda line: F.xxhash64(F.lit(3), line, F.lit(5)))
     plain = F.transform(lines, lambda line: F.xxhash64(line))
-    rows = df.select(document_key(doc_id, text).alias("key"), plain.alias("a"), hashes.alias("b")).where(F.size("a") > 0)
+    rows = df.select(document_key(df, doc_id, text).alias("key"), plain.alias("a"), hashes.alias("b")).where(F.size("a") > 0)
     at = lambda name, k: F.get(F.col(name), F.col("start") + k)
     return rows.select("key", "a", "b", F.explode(F.sequence(F.lit(0), F.greatest(F.size("a") - WINDOW, F.lit(0)))).alias("start")).select(
         "key", "start", hash128(*[at(name, k) for k in range(WINDOW) for name in ("a", "b")]).alias("window")
@@ -54,7 +54,7 @@ def remove_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     """``df`` with the later occurrences of repeated passages cut from ``text``."""
     removed = repeated_lines(materialise(line_windows(df, doc_id, text), "line-windows"))
     removed = removed.select(*[F.col(f"key.{part}").alias(f"key {part}") for part in KEY_PARTS], F.array_sort("lines").alias("key lines"))
-    key = document_key(doc_id, text)
+    key = document_key(df, doc_id, text)
     match = [key[part] == F.col(f"key {part}") for part in KEY_PARTS]
     has_word = lambda line: line.rlike(r"[^ \t\r\x0B\f]")
     # Cutting by place among the lines with words: number the lines while folding over them.

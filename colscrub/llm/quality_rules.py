@@ -1,7 +1,8 @@
 """Rule-based cleaning of documents, line by line.
 
 Each line is judged on its own: symbol noise, navigation bars, shouting,
-runs of one word and boilerplate notices fail.  Failed lines are removed, and a
+runs of one word, and lines that are mostly boilerplate notices, fail.  A notice is
+taken to span ``notice_words`` words, so one remark in a long line leaves it alone.  Failed lines are removed, and a
 document that loses too much of its text this way is rejected.  Whole-document
 counts (words, symbols, repeated lines and three-word windows) give two more
 reasons to reject.
@@ -49,6 +50,8 @@ class LineRules:
     max_menu_words: float = 2.5  # words for each such entry
     run_words: int = 10  # lines of this many words are checked for repetition
     min_distinct_share: float = 0.25
+    notice_words: int = 15
+    max_notice_share: float = 0.5  # words in notices among the words of a line
     max_lost_share: float = 0.5
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -62,7 +65,7 @@ class LineRules:
             or line.count(b"!") > self.max_shout_share * n
             or (bars >= self.min_menu_bars and n - bars <= self.max_menu_words * (bars + 1))
             or (n >= self.run_words and len(set(words)) < self.min_distinct_share * min(n, 200))
-            or any(notice in lower for notice in BOILERPLATE)
+            or sum(map(lower.count, BOILERPLATE)) * self.notice_words > self.max_notice_share * n
         )
 
 

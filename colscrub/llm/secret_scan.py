@@ -43,13 +43,18 @@ BASE_RULES = (
 )
 #: Formats of well-known issuers.
 ISSUER_RULES = (
-    Rule("private_key", r"-----BEGIN (?:RSA |EC |DSA |OPENSSH |PGP )?PRIVATE KEY(?: BLOCK)?-----"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    # Up to the end line, or what there is of the key in a text that was cut.
+    Rule(
+        "private_key",
+        r"-----BEGIN (?:RSA |EC |DSA |OPENSSH |PGP )?PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]{3,40}-----|(?:\s++[A-Za-z0-9+/]{16,}+=*+)*+)",
+    ),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+"),
     Rule("code_host", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{40,}|glpat-[A-Za-z0-9_-]{20,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment", r"[rs]k_live_[A-Za-z0-9]{20,}"),
     Rule("map_key", r"AIza[A-Za-z0-9_-]{35}"),
-    Rule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s/:@]{1,64}:[^\s/@]{3,128}@"),
+    Rule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s/:@]++:[^\s/@]{3,}+@"),
 )
 
 #: Alternatives followed at once while reading an expression.
@@ -88,7 +93,7 @@ def literals(parsed: Iterable) -> tuple[set[str] | None, list[frozenset[str]]]:
             else:
                 each = [frozenset(p[0]) if p[0] is not None and min(map(len, p[0])) >= 3 else max(p[1], key=lambda s: min(map(len, s)), default=None) for p in parts]
                 needed += [frozenset().union(*each)] if all(each) else []
-        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+        elif name in ("MAX_REPEAT", "MIN_REPEAT", "POSSESSIVE_REPEAT"):
             low, high, body = value
             found, more = literals(body)
             if found is not None and high == 1:

@@ -68,7 +68,8 @@ def assign_shards(df: DataFrame, limit: int, keep: list[str], doc_id: str = "doc
     bits = F.shiftrightunsigned(F.xxhash64(quoted(doc_id), quoted(text)), 64 - BITS)
     size = F.coalesce(F.octet_length(quoted(text)), F.lit(0)).cast("long")
     names = [c for c in keep if c not in ("bits", "bytes", "shard", "shard_bytes", "oversized")]
-    keyed = materialise(df.select(*[quoted(c) for c in names], size.alias("bytes"), bits.alias("bits")), "shard-keys")
+    kept = [f"kept {i}" for i in range(len(names))]
+    keyed = materialise(df.select(*[quoted(c).alias(k) for c, k in zip(names, kept, strict=True)], size.alias("bytes"), bits.alias("bits")), "shard-keys")
     directory = materialise(shard_directory(keyed.select("bits", "bytes"), limit), "directory")
     # A row belongs to the one shard whose bits it starts with; the depths in use are few.
     depths = [r.depth for r in directory.select("depth").distinct().collect()]
@@ -78,7 +79,7 @@ def assign_shards(df: DataFrame, limit: int, keep: list[str], doc_id: str = "doc
     return (
         placed.withColumns({"try depth": F.col("try.depth"), "try prefix": F.col("try.prefix")})
         .join(directory.withColumn("shard", name), (F.col("try depth") == F.col("depth")) & (F.col("try prefix") == F.col("prefix")))
-        .select(*[quoted(c) for c in names], "bytes", "shard", "shard_bytes", "oversized")
+        .select(*[F.col(k).alias(c) for c, k in zip(names, kept, strict=True)], "bytes", "shard", "shard_bytes", "oversized")
     )
 
 
