@@ -21,9 +21,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop documents whose text is null or has no letter, and label those without a label.
 
     If no row has a label to learn from, the others stay, labelled as undetermined."""
-    found = identify_languages(docs, learn_languages(docs), docs.columns)
-    found = found.where((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    held = {c: f"column {i}" for i, c in enumerate(docs.columns)}  # so that no column has the name of a result
+    found = identify_languages(docs.toDF(*held.values()), learn_languages(docs), list(held.values()), held["text"])
+    found = found.where((F.col("lang_pred") != UNDETERMINED) | F.col(held["text"]).rlike(r"\p{L}"))
+    return found.withColumn(held["lang"], F.coalesce(held["lang"], "lang_pred")).select(*held.values()).toDF(*held)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
