@@ -2,18 +2,18 @@
 
 from colscrub.llm.sharding import assign_shards
 
-SCHEMA = "doc_id long, text string, shard int, bits string"
+SCHEMA = "doc_id long, text string, shard int, bits string, depth int, prefix string"
 
 
 def shards(spark, rows, limit):
-    df = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], SCHEMA)
-    return assign_shards(df, limit, ["doc_id", "bits"]).collect()
+    df = spark.createDataFrame([(i, t, 1, "x", i, "p") for i, t in rows], SCHEMA)
+    return assign_shards(df, limit, ["doc_id", "bits", "depth", "prefix"]).collect()
 
 
 def test_shards_fit_and_are_needed(spark):
     rows = [(i, "x" * (i % 90)) for i in range(3000)]
     out = shards(spark, rows, 1000)
-    assert len(out) == len(rows)
+    assert len(out) == len(rows) and all(r.depth == r.doc_id for r in out)
     size = {}
     for r in out:
         size[r.shard] = size.get(r.shard, 0) + r.bytes
