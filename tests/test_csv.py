@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -64,6 +65,28 @@ def test_columns_are_matched_by_header_name(spark, tmp_folder):
     assert got == {"Ana": ("30", "55", None), "Bo": ("31", "66", "x")}
 
 
+def test_folder_columns_survive_mixed_headers(spark, tmp_folder):
+    for day, text in {"01": "a,b\n1,2\n", "02": "b,a\n4,3\n", "03": "a,b\n5,6\n"}.items():
+        os.makedirs(f"{tmp_folder}/in/day={day}/club=A B")
+        write(f"{tmp_folder}/in/day={day}/club=A B", "x.csv", text)
+    one = read_csv(spark, f"{tmp_folder}/in/day=01")
+    assert one.columns == ["a", "b", "club"] and [tuple(r) for r in one.collect()] == [("1", "2", "A B")]
+    for path in (f"{tmp_folder}/in", f"{tmp_folder}/in/"):
+        mixed = read_csv(spark, path)
+        assert mixed.columns == ["a", "b", "day", "club"]
+        assert sorted(map(tuple, mixed.collect())) == [("1", "2", 1, "A B"), ("3", "4", 2, "A B"), ("5", "6", 3, "A B")]
+    clean_csv_files(spark, f"{tmp_folder}/in", f"{tmp_folder}/out")
+    assert read_csv(spark, f"{tmp_folder}/out").columns == ["a", "b", "day", "club"]
+
+
+def test_headers_of_compressed_files(spark, tmp_folder):
+    for name, text in {"a.csv.gz": "\n\na,b\n1,2\n", "b.csv.gz": "b,a\n4,3\n", "c.csv.gz": ""}.items():
+        with gzip.open(f"{tmp_folder}/{name}", "wt", encoding="utf-8") as file:
+            file.write(text)
+    df = read_csv(spark, [f"{tmp_folder}/{name}.csv.gz" for name in "abc"])
+    assert df.columns == ["a", "b"] and sorted(map(tuple, df.collect())) == [("1", "2"), ("3", "4")]
+
+
 def test_names_that_differ_only_in_case_survive_the_job(spark, tmp_folder):
     os.mkdir(f"{tmp_folder}/in")
     write(f"{tmp_folder}/in", "a.csv", "age,Age,,note,note\n30,x,1,2,3\n99,y,1,2,3\n")
