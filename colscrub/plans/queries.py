@@ -29,9 +29,10 @@ from colscrub.functions.rules import (
     WORK_RATE,
     Rule,
 )
-from colscrub.operators import deliveries, players, quality, stats
+from colscrub.operators import deliveries, identities, players, quality, stats
 from colscrub.operators.table import clean_column, clean_table, select_column
 from colscrub.operators.value_counts import rule_value_counts
+from colscrub.plans.scratch import materialise
 from colscrub.sources.tables import read_table
 from colscrub.profiles import (
     DATE_COLUMNS,
@@ -272,3 +273,22 @@ def player_changes(spark, folder):
 def team_report(spark, folder):
     """Teams per feed version: squad size, age, rating, market value and wages."""
     return players.team_report(_reported_players(spark, folder))
+
+
+# --- players under several ids ----------------------------------------------
+
+
+def _identified_players(spark, folder):
+    """The rows of ``load_players`` with the columns that tell players apart or go into their merged record."""
+    wanted = ["file_name", "index", "id", "update_version", *dict.fromkeys([*players.REPORTED, *identities.MERGED])]
+    return players.latest_players(player_rows(spark, folder).select(*wanted), read_table(spark, folder, "feed_files"))
+
+
+def player_identity_links(spark, folder):
+    """Which ids the feed uses for the same player, by nearly equal names and the same joining date."""
+    return identities.player_identities(_identified_players(spark, folder).select("id", "joined", "full_name"))
+
+
+def player_master(spark, folder):
+    """One record for each player over all ids and versions, with the newest known values."""
+    return identities.merged_players(materialise(_identified_players(spark, folder), "players"))
