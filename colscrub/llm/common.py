@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from colscrub.plans.scratch import fresh_folder
+from colscrub.plans.scratch import materialise as materialise
 
 #: Rows handled at once inside a Python worker.  Arrow batches are cut to this
 #: size, so that a worker holds few decoded texts at a time.
@@ -28,21 +27,6 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def materialise(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
-
-    The table survives lost executors and cuts the lineage.  A local session that
-    names no checkpoint folder gets a fresh local one; on a cluster that is an error.
-    """
-    spark = df.sparkSession
-    context = spark.sparkContext
-    if context.master.startswith("local") and not context.master.startswith("local-cluster") and not (context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-    path = fresh_folder(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def hash128(*columns: Column) -> Column:
     """A 128-bit fingerprint, wide enough to stand for equality at any corpus size."""
     return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(7), *columns, F.lit(11)).alias("b"))

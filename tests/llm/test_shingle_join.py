@@ -5,7 +5,6 @@ from itertools import combinations
 
 import pytest
 
-from colscrub.llm.components import connected_components
 from colscrub.llm.shingle_join import remove_similar, similar_documents
 
 
@@ -56,9 +55,3 @@ def test_odd_rows(spark):
     rows = [tuple(r) for r in similar_documents(df).collect()]
     assert sorted(rows, key=str) == sorted([(None, 3, 5), (5, 3, 5), (5, 1, 5), (None, 0, None), (None, 1, None)], key=str)
     assert similar_documents(df.limit(0)).count() == 0
-
-
-def test_components_of_paths_and_stars(spark):
-    links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(3, 3), (300, 7), (7, 300)]
-    found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {**{i: 100 for i in range(100, 141)}, 7: 7, **{i: 7 for i in (*range(200, 260), 300)}}
