@@ -18,13 +18,18 @@ are ignored.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import zip_longest
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from colscrub.operators.suggestions import suggest_rules
 from colscrub.operators.table import clean_table
+from colscrub.plans.scratch import materialise
 from colscrub.profiles import GENERIC_RULES, PLAYER_COLUMNS, PLAYERS
 from colscrub.sources.tables import read_table
 
@@ -47,6 +52,22 @@ def _records_schema(columns: Sequence[str]) -> StructType:
     )
 
 
+def _tokenizer():
+    """A function from a file's text to its records.  It pickles by value and needs only Python."""
+    bom = BOM
+
+    def tokenize(body):
+        import csv
+        import io
+        import sys
+
+        csv.field_size_limit(sys.maxsize)  # the default fails the job on one long field
+        body = body.removeprefix(bom)
+        yield from csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL)
+
+    return tokenize
+
+
 def _parser(columns: Sequence[str], name_col: str, body_col: str, batch_records: int = BATCH_RECORDS):
     """The per-partition parse function handed to ``mapInPandas``.
 
@@ -55,23 +76,9 @@ def _parser(columns: Sequence[str], name_col: str, body_col: str, batch_records:
     """
     width = len(columns)
     names = ["file_name", "record_no", "n_fields", "header_len", "header"] + [f"v{i}" for i in range(width)]
-    bom = BOM
+    tokenize = _tokenizer()
 
     def parse(batches):
-        import csv
-        import io
-        import sys
-
-        import pandas as pd
-
-        csv.field_size_limit(sys.maxsize)  # the default fails the job on one long field
-
-        def tokenize(body):
-            if body.startswith(bom):
-                body = body[len(bom):]
-            for record in csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL):
-                yield record
-
         rows = []
         for batch in batches:
             for file_name, body in zip(batch[name_col], batch[body_col]):
@@ -157,6 +164,32 @@ def header_check(
     )
 
 
+def column_values(texts: DataFrame, name_col: str = "file_name", body_col: str = "body") -> DataFrame:
+    """Every distinct value under each header name of any file: ``file_name``, ``column_name``, ``value``
+    and ``rows``.  Empty fields, quoted or not, and fields missing from short records are NULL.
+
+    A header name without records gives one row with 0 ``rows``.  Values are counted while a
+    file is parsed, at most ``BATCH_RECORDS`` records at a time."""
+    tokenize = _tokenizer()
+
+    def count(batches):
+        for batch in batches:
+            for file_name, body in zip(batch[name_col], batch[body_col]):
+                records = tokenize(body or "")
+                header = ["" if h is None else h for h in next(filter(None, records), [])]
+                found = Counter(dict.fromkeys(((h, None) for h in header), 0))
+                records = ([None] if not r else r for r in records) if len(header) == 1 else filter(None, records)
+                for no, record in enumerate(records, start=1):
+                    found.update((h, v or None) for h, v in zip_longest(header, record[: len(header)]))
+                    if no % BATCH_RECORDS == 0:
+                        yield pd.DataFrame([(file_name, *key, n) for key, n in found.items()], columns=names)
+                        found.clear()
+                yield pd.DataFrame([(file_name, *key, n) for key, n in found.items()], columns=names)
+
+    names = ["file_name", "column_name", "value", "rows"]
+    return texts.select(name_col, body_col).mapInPandas(count, "file_name string, column_name string, value string, rows long")
+
+
 def read_csv_texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "csv_texts")
 
@@ -175,3 +208,10 @@ def clean_uploads_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every uploaded CSV file parsed by its own header and cleaned by the
     player profile: one typed row per data record."""
     return clean_table(read_players_csv(read_csv_texts(spark, folder)), PLAYERS)
+
+
+def suggested_rules_query(spark: SparkSession, folder: str) -> DataFrame:
+    """For every header name of the uploaded files, the generic cleaning rule that fits its values."""
+    values = materialise(column_values(read_csv_texts(spark, folder)), "column-values")
+    files = values.groupBy("column_name").agg(F.count_distinct("file_name").alias("files"))
+    return files.join(suggest_rules(values), "column_name").select("column_name", "files", "non_null", "rule", "accepted")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import gzip
+import io
 import os
 
 import pytest
@@ -240,3 +242,42 @@ def test_repeated_header_names(spark):
     assert report.unknown_headers == ["note", "note"] and report.missing_columns == 77
     row = read_players_csv(texts).first()
     assert row["index"] == "1" and row.age == "30"
+
+
+def test_suggested_rules(spark, data_root):
+    """Against the files read by plain Python, with every rule applied value by value."""
+    from collections import Counter
+
+    from colscrub.operators.suggestions import CANDIDATES
+    from colscrub.operators.value_counts import rule_value_counts
+    from colscrub.profiles import GENERIC_RULES
+    from colscrub.sources.csv_texts import suggested_rules_query
+
+    folder = str(data_root / "odd")
+    files, values = Counter(), {}
+    for r in spark.read.parquet(f"{folder}/csv_texts.parquet").collect():
+        records = [x for x in csv.reader(io.StringIO(r.body.removeprefix("\ufeff"), newline="")) if x]
+        header = records[0] if records else []
+        files.update(set(header))
+        for i, name in enumerate(header):
+            values.setdefault(name, Counter()).update(x[i] for x in records[1:] if i < len(x) and x[i])
+    every = spark.createDataFrame([(v,) for v in {v for c in values.values() for v in c}], "raw string")
+    accepted = {n: {r.raw for r in rule_value_counts(every, {"raw": GENERIC_RULES[n]}).where("cleaned is not null").collect()} for n in CANDIDATES}
+    want = {}
+    for name, counts in values.items():
+        total = sum(counts.values())
+        by_rule = {n: sum(c for v, c in counts.items() if v in accepted[n]) for n in CANDIDATES}
+        rule = next((n for n in CANDIDATES if total and by_rule[n] >= 0.9 * total), None)
+        want[name] = (files[name], total, rule, by_rule.get(rule, 0))
+    got = {r.column_name: tuple(r)[1:] for r in suggested_rules_query(spark, folder).collect()}
+    assert got == want and {r for _, _, r, _ in want.values()} >= {"performance", "trim", "url"}
+
+
+def test_column_values_of_short_and_repeated_columns(spark):
+    from colscrub.sources.csv_texts import column_values
+
+    # Made-up upload with a repeated name, a short record, an extra field and an empty string.
+    texts = spark.createDataFrame([("x.csv", 'a,b,a\n1,2,3,4\n1,""\n'), ("y.csv", "c\n"), ("z.csv", "")], "file_name string, body string")
+    assert sorted((tuple(r) for r in column_values(texts).where("rows > 0 or column_name = 'c'").collect()), key=str) == [
+        ("x.csv", "a", "1", 2), ("x.csv", "a", "3", 1), ("x.csv", "a", None, 1), ("x.csv", "b", "2", 1), ("x.csv", "b", None, 1), ("y.csv", "c", None, 0),
+    ]
