@@ -2,14 +2,18 @@
 
 Windows of eight words of the corpus are joined with those of the benchmark by hash,
 in two forms.  The lower-cased words find verbatim text in any letter case.  The
-template words find text with other values: numbers, units after the form of a
-measure, and capitalised words become typed placeholders, and other words their
+template words find text with other values: numbers in digits or words, units after the
+form of a measure, and capitalised words become typed placeholders, and other words their
 lower case.  Two checks follow on the matched places.  The words must really be
 equal in that form, and placeholders must be filled consistently: at one alignment,
 each value of the benchmark text always stands for the same value in the document.
 A document holds an item if the windows found in either form make up a large enough
 share of the item's windows.
 
+Items may share a prompt, which is then in many documents.  So a document and an item only
+meet through the item's rarest windows: so many that one of them must be in a document
+that holds the needed share.
+
 Template windows with more placeholders than plain words, or of fewer than
 ``SHORTEST`` words, match almost anything.  Such windows are found by their
 lower-cased words only.  Items shorter than a window count as one window of their
@@ -19,7 +23,7 @@ empty texts match nothing.  Rows that repeat both id and text count as one docum
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colscrub.llm.common import KEY_PARTS, document_key, materialise, quoted, read_table
@@ -40,6 +44,12 @@ UNITS = (
 ).split()
 
 
+NUMBER_WORDS = (
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen half twice"
+).split()
+
+
 def words(text: Column) -> Column:
     """The words of a text without punctuation."""
     plain = F.translate(F.coalesce(text, F.lit("")), PUNCTUATION, "")
@@ -52,6 +62,7 @@ def template(word: Column) -> Column:
     first = F.substring(word, 1, 1)
     return (
         F.when(first.between("0", "9") | (first.isin(*"+-$€£") & F.substring(word, 2, 1).between("0", "9")), F.lit("<number>"))
+        .when(lower.isin(*NUMBER_WORDS), F.lit("<number>"))
         .when(first != F.substring(lower, 1, 1), F.lit("<name>"))
         .when(lower.isin(*[u for u in UNITS if len(u) > 1]), F.lit("<unit>"))
         .otherwise(lower)
@@ -97,6 +108,22 @@ def benchmark_windows(items: DataFrame, item_id: str = "item_id", text: str = "t
     )
 
 
+def leading_windows(known: DataFrame, least_share: float) -> DataFrame:
+    """The rarest windows of each item, of which a document with ``least_share`` of the item's usable
+    windows, or of all, holds at least one: ``exact``, ``length``, ``window`` and ``item``."""
+    common = known.groupBy("exact", "window").agg(F.count_distinct("item").alias("items"))
+    starts = known.join(common, ["exact", "window"]).groupBy("item", "item_start", "usable").agg(F.max("items").alias("items"))
+    rarest = lambda *by: F.row_number().over(Window.partitionBy("item", *by).orderBy("items", "item_start"))
+    size = lambda *by: F.count("*").over(Window.partitionBy("item", *by))
+    needed = lambda n: F.floor((1 - least_share) * n + 1e-9) + 1
+    leads = starts.select(
+        F.col("item").alias("of"), F.col("item_start").alias("at"), "usable",
+        (rarest() <= needed(size())).alias("of_all"), (F.col("usable") & (rarest("usable") <= needed(size("usable")))).alias("of_usable"),
+    ).where("of_all or of_usable")
+    same = F.col("item").eqNullSafe(F.col("of")) & (F.col("item_start") == F.col("at"))
+    return known.join(leads.drop("usable"), same, "left_semi").select("exact", "length", "window", "item").distinct()
+
+
 def find_benchmark_items(df: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
     """One row for each document and item it holds: the parts of ``document_key`` in ``key``,
     ``item``, and ``n_found`` of ``n_windows`` windows, counted over the item's usable windows or over all, whichever share is larger."""
@@ -128,12 +155,17 @@ def find_benchmark_items(df: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     places = places.select(*[F.col(f"key.{part}").alias(f"key {part}") for part in KEY_PARTS], "places")
     rows = df.select(document_key(df, doc_id, text).alias("key"), quoted(text).alias("text"))
     same = [F.col(f"key.{part}") == F.col(f"key {part}") for part in KEY_PARTS]
-    matched = (
+    held = materialise(
         rows.join(places, same[0] & same[1] & same[2])
         .select("key", words(F.col("text")).alias("words"), "places")
         .select("key", "words", F.explode("places").alias("place"))
-        .select("key", "place.*", F.slice("words", F.col("place.start") + 1, F.col("place.length")).alias("words"))
-        .join(known, ["exact", "length", "window"])
+        .select("key", "place.*", F.slice("words", F.col("place.start") + 1, F.col("place.length")).alias("words")),
+        "benchmark-places",
+    )
+    pairs = held.join(leading_windows(known, least_share), ["exact", "length", "window"]).select("key", F.col("item").alias("met")).distinct()
+    matched = (
+        pairs.join(known, F.col("met").eqNullSafe(F.col("item")))
+        .join(held, ["key", "exact", "length", "window"])
         .where(F.when(F.col("exact"), F.transform("words", F.lower)).otherwise(F.transform("words", template)) == F.col("item_form"))
     )
     slots = F.filter(
@@ -158,8 +190,11 @@ def find_benchmark_items(df: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     )
 
 
-def remove_contaminated(df: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` without the documents that hold a benchmark item."""
+def remove_contaminated(df: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = SHORTEST) -> DataFrame:
+    """``df`` without the documents that hold a benchmark item of at least ``least_words`` words.
+
+    Shorter items occur in documents that have nothing to do with them."""
+    items = items.where(F.size(words(F.col("text"))) >= least_words)
     found = materialise(find_benchmark_items(df, items, doc_id, text).select("key").distinct(), "contaminated")
     found = found.select(*[F.col(f"key.{part}").alias(f"key {part}") for part in KEY_PARTS])
     key = document_key(df, doc_id, text)

@@ -1,5 +1,7 @@
 """Benchmark questions, verbatim and with other values, and documents that hold none."""
 
+import random
+
 from colscrub.llm.decontamination import find_benchmark_items, remove_contaminated
 
 ITEM = "Anna has 12 apples and gives 5 of them to her brother Tom before they walk 3 miles home together."
@@ -24,7 +26,7 @@ def test_items_in_documents(spark):
     found = {(None if r.key.no_id else r.key.id, r.item) for r in find_benchmark_items(df, items).collect()}
     assert found == {(1, 1), (2, 1), (None, 1), (4, 4), (8, 2)}
     left = remove_contaminated(df, items)
-    assert left.columns == df.columns and sorted(r.doc_id for r in left.collect()) == [3, 5, 6, 7]
+    assert left.columns == df.columns and sorted(r.doc_id for r in left.collect()) == [3, 5, 6, 7, 8]  # two words are no reason to drop a document
     assert remove_contaminated(df, items.limit(0)).count() == len(rows)
     assert find_benchmark_items(df.limit(0), items).count() == 0
 
@@ -59,3 +61,23 @@ def test_items_of_values_or_few_words(spark):
     docs = [(i, f"so: {t} ok") for i, t in texts.items()] + [(4, "13 31 44 57 = 6 9 15 24 33"), (5, "Kim Lea Max Ned Ola Pia Quin Ron Sue Tom"), (6, "name two primes")]
     found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
     assert sorted((r.key.id, r.item) for r in found) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_numbers_in_words(spark):
+    item = "A farmer has twelve goats and sells five of them, then buys three sheep at the market near the river."
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    other = item.replace("twelve", "ninety").replace("five", "7").replace("three", "eleven")
+    found = find_benchmark_items(spark.createDataFrame([(1, other), (2, "five goats and twelve sheep")], "doc_id long, text string"), items)
+    assert [r.key.id for r in found.collect()] == [1]
+
+
+def test_a_prompt_that_items_and_documents_share(spark):
+    """Made-up questions behind one prompt; a document with the prompt alone, or with another question, holds none."""
+    prompt = "Read the question below with care and then write down only the final answer as a plain word."
+    draw = random.Random(3)
+    question = lambda: " ".join("".join(draw.choice("abcdefghij") for _ in range(5)) for _ in range(30))
+    questions = [question() for _ in range(400)]
+    items = spark.createDataFrame([(i, f"{prompt} {q}") for i, q in enumerate(questions)], "item_id long, text string")
+    docs = [(i, f"{prompt} {questions[i] if i < 10 else question()}") for i in range(400)]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items)
+    assert sorted((r.key.id, r.item) for r in found.collect()) == [(i, i) for i in range(10)]
