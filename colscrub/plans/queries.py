@@ -29,7 +29,7 @@ from colscrub.functions.rules import (
     WORK_RATE,
     Rule,
 )
-from colscrub.operators import deliveries, identities, players, quality, stats
+from colscrub.operators import deliveries, identities, players, quality, stats, valuation
 from colscrub.operators.table import clean_column, clean_table, select_column
 from colscrub.operators.value_counts import rule_value_counts
 from colscrub.plans.scratch import materialise
@@ -292,3 +292,10 @@ def player_identity_links(spark, folder):
 def player_master(spark, folder):
     """One record for each player over all ids and versions, with the newest known values."""
     return identities.merged_players(materialise(_identified_players(spark, folder), "players"))
+
+
+def market_value_estimates(spark, folder):
+    """What each player should cost by everything but prices, to find those priced too low or too high."""
+    wanted = ["file_name", "index", "id", "update_version", *dict.fromkeys([*players.REPORTED, *valuation.FEATURES])]
+    rows = players.latest_players(player_rows(spark, folder).select(*wanted), read_table(spark, folder, "feed_files"))
+    return valuation.market_value_estimates(rows)
