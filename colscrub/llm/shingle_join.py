@@ -195,9 +195,15 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text")
     counts = placed.groupBy("token", "root").agg(F.count("*").alias("size"))
     main = counts.groupBy("token").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
     mixed = placed.join(main, "token")
-    rest = mixed.where("root <> main").select("token", F.struct(*member).alias("a"), F.col("root").alias("root_a"))
-    others = mixed.select("token", F.struct(*member).alias("b"), F.col("root").alias("root_b"), "main")
-    pairs = rest.join(others, "token").where("root_a <> root_b and (root_b = main or a.node > b.node)").select("a", "b")
+    # The smaller set of a pair must hold the rest of the overlap after the first shared shingle, so that shingle
+    # is among its first seventh.  Letters made from one form share later ones only and never meet.
+    early = mixed.where((100 + PERCENT) * F.col("place") <= (100 - PERCENT) * F.col("n"))
+    side = lambda some, name: some.select("token", F.struct(*member).alias(name), F.col("root").alias(f"root_{name}"))
+    open_pairs = [
+        side(early.where("root <> main"), "a").join(side(mixed, "b"), "token"),
+        side(early.where("root = main"), "a").join(side(mixed.where("root <> main"), "b"), "token"),
+    ]
+    pairs = open_pairs[0].union(open_pairs[1]).where("root_a <> root_b and a.n <= b.n").select("a", "b")
     more = verified(_close(pairs), rows, nodes, "doc_id", "text")
     if not more.isEmpty():
         roots = materialise(connected_components(links.union(more)), "roots")

@@ -55,3 +55,13 @@ def test_odd_rows(spark):
     rows = [tuple(r) for r in similar_documents(df).collect()]
     assert sorted(rows, key=str) == sorted([(None, 3, 5), (5, 3, 5), (5, 1, 5), (None, 0, None), (None, 1, None)], key=str)
     assert similar_documents(df.limit(0)).count() == 0
+
+
+def test_letters_from_one_form(spark):
+    """Made-up letters that share most of their text: some enough to link, most not."""
+    draw = random.Random(8)
+    form = [f"f{i}" for i in range(80)]
+    own = lambda n: [f"o{draw.randrange(10**9)}" for _ in range(n)]
+    rows = [(i, " ".join(form + own(draw.choice([4, 9, 12, 13, 14, 20, 25])))) for i in range(150)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in similar_documents(df).collect()) == expected(rows)
