@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding with a weighted transducer.
 
-The model file gives the normaliser (spaces become ``▁``, with one in front),
-the pieces and a fallback to bytes.  Composed with a word, they form a lattice
-in which each path is one way to cut the word, and the cheapest path in the
-tropical semiring (weights add along a path, the minimum wins) is its encoding:
+The model file gives the normaliser (a map of characters, then spaces become ``▁``, with
+one in front), the pieces and a fallback to bytes or to one unknown piece for a run of
+characters.  Composed with a word, they form a lattice in which each path is one way to cut
+the word, and the cheapest path in the tropical semiring (weights add along a path, the
+minimum wins) is its encoding:
 
 * In a unigram model a piece costs its negative log probability.
 * A byte-pair model applies merges by rank.  A cut is the result of those merges
@@ -13,7 +14,8 @@ tropical semiring (weights add along a path, the minimum wins) is its encoding:
 
 No piece spans a space between words, so words are encoded one by one; each
 Python worker remembers recent ones.  The ids equal those of the SentencePiece
-library.  Decoding returns the text, with ``▁`` in it turned into a space.
+library, except where a unigram model has several cheapest paths.  Decoding returns the
+normalised text, with ``▁`` in it turned into a space.
 
 Null and empty texts have no tokens, and null tokens give a null text.
 """
@@ -24,11 +26,12 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from math import inf
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +40,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from colscrub.llm.common import SLICE_ROWS, map_texts, quoted, read_table
 
 SPACE = "▁"
-NORMAL, USER_DEFINED, BYTE = 1, 4, 6
+NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BYTE_PAIR = 1, 2
 #: Words, or pairs of pieces, that a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
@@ -80,6 +83,57 @@ class Remembered(dict):
         return value
 
 
+def character_map(data: bytes) -> dict[str, str]:
+    """The entries of a model's character map: a double-array trie of keys, then the texts they are replaced by."""
+    size = int.from_bytes(data[:4], "little")
+    units, texts = np.frombuffer(data, "<u4", size // 4, 4).astype(np.int64), data[4 + size :]
+    offset = lambda unit: (unit >> 10) << ((unit & 512) >> 6)
+    found: dict[str, str] = {}
+    keys, places = [b""], offset(units[:1])
+    while keys:
+        # The children of all open nodes at once, by each byte that may follow.
+        at = places[:, None] ^ np.arange(1, 256)
+        inside = at < len(units)
+        child = units[np.where(inside, at, 0)]
+        node, byte = np.nonzero(inside & (child & 0x800000FF == np.arange(1, 256)))
+        child = child[node, byte]
+        keys = [keys[n] + bytes([b + 1]) for n, b in zip(node.tolist(), byte.tolist(), strict=True)]
+        places = at[node, byte] ^ offset(child)
+        for i in np.flatnonzero(child >> 8 & 1).tolist():
+            start = int(units[places[i]] & 0x7FFFFFFF)
+            found[keys[i].decode()] = texts[start : texts.index(0, start)].decode()
+    return found
+
+
+@dataclass
+class Normaliser:
+    """Replaces characters, the longest key first, and drops extra spaces if asked to."""
+
+    table: dict[str, str] = field(default_factory=dict)
+    drop_spaces: bool = False
+
+    @cached_property
+    def single(self) -> dict[int, str]:
+        return {ord(k): v for k, v in self.table.items() if len(k) == 1}
+
+    @cached_property
+    def later(self) -> frozenset[str]:
+        """Characters that go on in a longer key."""
+        return frozenset(chain.from_iterable(k[1:] for k in self.table if len(k) > 1))
+
+    def __call__(self, text: str) -> str:
+        if self.later.isdisjoint(text):
+            text = text.translate(self.single)
+        else:
+            longest, parts, at = max(map(len, self.table)), [], 0
+            while at < len(text):
+                size = next((n for n in range(longest, 0, -1) if text[at : at + n] in self.table and at + n <= len(text)), 0)
+                parts.append(self.table[text[at : at + size]] if size else text[at])
+                at += size or 1
+            text = "".join(parts)
+        return re.sub(" +", " ", text).strip(" ") if self.drop_spaces else text
+
+
 @dataclass
 class PieceTransducer:
     """Pieces with scores and types, and the settings of the normaliser."""
@@ -87,6 +141,7 @@ class PieceTransducer:
     pieces: list[tuple[str, float, int]]
     kind: int = BYTE_PAIR
     leading_space: bool = True
+    normaliser: Normaliser = field(default_factory=Normaliser)
 
     @classmethod
     def load(cls, path: str) -> PieceTransducer:
@@ -98,9 +153,10 @@ class PieceTransducer:
             pieces.append((part[1].decode(), struct.unpack("<f", part[2])[0], part[3]))
         trainer = dict(chain.from_iterable(_fields(v) for k, v in message if k == 2))
         normaliser = dict(chain.from_iterable(_fields(v) for k, v in message if k == 3))
-        if normaliser.get(2) or normaliser.get(4, 1):
-            raise ValueError(f"{path}: only models that keep characters and repeated spaces are supported")
-        return cls(pieces, trainer.get(3, UNIGRAM), bool(normaliser.get(3, 1)))
+        if trainer.get(3, UNIGRAM) not in (UNIGRAM, BYTE_PAIR) or trainer.get(24):
+            raise ValueError(f"{path}: only unigram and byte-pair models with a space before a word are supported")
+        rules = Normaliser(character_map(normaliser[2]) if normaliser.get(2) else {}, bool(normaliser.get(4, 1)))
+        return cls(pieces, trainer.get(3, UNIGRAM), bool(normaliser.get(3, 1)), rules)
 
     @cached_property
     def ids(self) -> dict[str, int]:
@@ -134,6 +190,22 @@ class PieceTransducer:
     def byte_ids(self) -> dict[int, int]:
         return {int(p[1:-1], 16): i for i, (p, _, kind) in enumerate(self.pieces) if kind == BYTE}
 
+    @cached_property
+    def unknown(self) -> int:
+        return next((i for i, (_, _, kind) in enumerate(self.pieces) if kind == UNKNOWN), 0)
+
+    @cached_property
+    def costs(self) -> list[float]:
+        """What each piece costs in a unigram model.  Pieces that users defined cost less than any other way."""
+        best = max((score for _, score, kind in self.pieces if kind == NORMAL), default=0.0)
+        return [0.1 - len(p.encode()) * best if kind == USER_DEFINED else -score for p, score, kind in self.pieces]
+
+    @cached_property
+    def fixed(self) -> re.Pattern | None:
+        """Pieces that users defined.  Merges leave them whole and don't reach across them."""
+        texts = sorted((p for p, _, kind in self.pieces if kind == USER_DEFINED), key=len, reverse=True)
+        return re.compile(f"({'|'.join(map(re.escape, texts))})") if texts and self.kind == BYTE_PAIR else None
+
     @cached_property
     def splitter(self) -> re.Pattern:
         """Cuts normalised text where no piece can span: before spaces, and around
@@ -174,7 +246,7 @@ class PieceTransducer:
         best = [(0.0, 0, -1)] + [(inf, 0, -1)] * len(word)
         for start in range(len(word)):
             for end, piece in self.arcs(word, start):
-                cost = best[start][0] + (self.byte_cost if piece < 0 else -self.pieces[piece][1])
+                cost = best[start][0] + (self.byte_cost if piece < 0 else self.costs[piece])
                 if cost < best[end][0]:
                     best[end] = (cost, start, piece)
         path, end = [], len(word)
@@ -208,7 +280,7 @@ class PieceTransducer:
         path = self.cheapest_cut(word) if self.kind == UNIGRAM else self.merged_cut(word)
         ids: list[int] = []
         for end, piece in path:
-            ids += [piece] if piece >= 0 else [self.byte_ids.get(b, 0) for b in word[end - 1].encode()]
+            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in word[end - 1].encode()] if self.byte_ids else [self.unknown]
         return tuple(ids)
 
     def encode(self, text: str | None) -> list[int]:
@@ -217,8 +289,18 @@ class PieceTransducer:
         for memory in (self.words, self.apart):
             if len(memory) > REMEMBERED:
                 memory.clear()
-        parts = self.splitter.findall((SPACE if self.leading_space else "") + text.replace(" ", SPACE))
-        return list(chain.from_iterable(map(self.words.__getitem__, parts)))
+        text = self.normaliser(text)
+        if not text:
+            return []
+        text = (SPACE if self.leading_space else "") + text.replace(" ", SPACE)
+        if self.fixed:
+            cut = self.fixed.split(text)
+            ids = chain.from_iterable([self.ids[part]] if i % 2 else chain.from_iterable(map(self.words.__getitem__, self.splitter.findall(part))) for i, part in enumerate(cut))
+        else:
+            ids = chain.from_iterable(map(self.words.__getitem__, self.splitter.findall(text)))
+        if self.byte_ids:
+            return list(ids)
+        return [i for before, i in pairwise(chain([None], ids)) if i != self.unknown or before != i]  # a run is one piece
 
     @cached_property
     def output(self) -> list[bytes]:

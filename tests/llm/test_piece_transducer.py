@@ -1,11 +1,14 @@
 """Encoding equals the SentencePiece library, and decoding restores the text."""
 
 import random
+import zlib
 
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from colscrub.llm.piece_transducer import UNIGRAM, PieceTransducer, decode_tokens, default_model, document_tokens, encode_texts
+from colscrub.llm.piece_transducer import BYTE, UNIGRAM, USER_DEFINED, PieceTransducer, decode_tokens, default_model, document_tokens, encode_texts
 
 TEXTS = ["a  b\nc\t é 漢🙂", "  lead", "trail  ", "", "<s> </s>", "a　b", "\x00\x01", "aaaaaaaaaaaaa       aaa", "ab" * 5000]
 
@@ -19,6 +22,62 @@ def test_ids_equal_the_library():
         assert own.decode(own.encode(text)) == text
 
 
+def changed_model(folder, change):
+    """The supplied model with other settings; ``change`` edits its message."""
+    message = model_pb2.ModelProto()
+    with open(default_model(), "rb") as file:
+        message.ParseFromString(file.read())
+    change(message)
+    path = f"{folder}/changed.model"
+    with open(path, "wb") as file:
+        file.write(message.SerializeToString())
+    return path
+
+
+def character_rules(message):
+    rules = model_pb2.ModelProto.FromString(sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+    message.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    message.normalizer_spec.remove_extra_whitespaces = True
+
+
+def no_bytes(message):
+    message.trainer_spec.byte_fallback = False
+    kept = [p for p in message.pieces if p.type != BYTE]
+    del message.pieces[:]
+    message.pieces.extend(kept)
+
+
+def user_pieces(message):
+    for at, text in ((5000, "<sep>"), (5001, "ab c".replace(" ", "▁")), (5002, "er"), (5003, "12")):
+        message.pieces[at].piece, message.pieces[at].type = text, USER_DEFINED
+    seen = set()
+    for piece in message.pieces:  # no piece may occur twice
+        while piece.piece in seen:
+            piece.piece += "¤"
+        seen.add(piece.piece)
+
+
+def unigram(message):
+    no_bytes(message)
+    message.trainer_spec.model_type = UNIGRAM
+    for piece in message.pieces:
+        piece.score = -2.0 - len(piece.piece) ** 0.5 - zlib.crc32(piece.piece.encode()) % 997 / 997
+
+
+@pytest.mark.parametrize("changes", [[character_rules], [no_bytes], [user_pieces], [unigram], [character_rules, no_bytes, user_pieces]])
+def test_other_models(tmp_path, changes):
+    path = changed_model(tmp_path, lambda message: [change(message) for change in changes])
+    library, own = sentencepiece.SentencePieceProcessor(model_file=path), PieceTransducer.load(path)
+    draw = random.Random(4)
+    texts = ["", " ", "漢字 漢", "Ｆｕｌｌ  ﬁ ² \t x　y ", "e\u0301 a\u0308b", "한글 \u1112\u1161\u11ab", "a<sep>b ab c", "water 1212"]
+    texts += ["".join(draw.choice("  abcer12é漢字ﬁ²\u0301\t\n<sep>ｅ") for _ in range(40)) for _ in range(500)]
+    cost = lambda ids: sum(own.costs[i] for i in ids)
+    for text in texts:
+        ids, wanted = own.encode(text), library.encode(text)
+        # Between paths of equal cost, such as p + pp and pp + p, rounding in the library decides.
+        assert ids == wanted or own.kind == UNIGRAM and cost(ids) == pytest.approx(cost(wanted), abs=1e-4) and own.decode(ids) == own.decode(wanted), text
+
+
 def test_unigram_takes_the_cheapest_path():
     pieces = [("<unk>", 0.0, 2), ("▁a", -3.0, 1), ("b", -1.0, 1), ("▁ab", -4.5, 1), ("▁", -1.0, 1), ("ab", -1.5, 1)]
     model = PieceTransducer(pieces, UNIGRAM)
