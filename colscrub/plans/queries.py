@@ -29,7 +29,7 @@ from colscrub.functions.rules import (
     WORK_RATE,
     Rule,
 )
-from colscrub.operators import deliveries, identities, players, quality, stats, valuation
+from colscrub.operators import deliveries, identities, players, quality, similarity, stats, valuation
 from colscrub.operators.table import clean_column, clean_table, select_column
 from colscrub.operators.value_counts import rule_value_counts
 from colscrub.plans.scratch import materialise
@@ -299,3 +299,10 @@ def market_value_estimates(spark, folder):
     wanted = ["file_name", "index", "id", "update_version", *dict.fromkeys([*players.REPORTED, *valuation.FEATURES])]
     rows = players.latest_players(player_rows(spark, folder).select(*wanted), read_table(spark, folder, "feed_files"))
     return valuation.market_value_estimates(rows)
+
+
+def similar_players(spark, folder):
+    """The ten players with the most similar skill ratings to each player, as replacements for a transfer list."""
+    wanted = ["file_name", "index", "id", "update_version", *players.REPORTED, *similarity.SKILLS]
+    rows = players.latest_players(player_rows(spark, folder).select(*wanted), read_table(spark, folder, "feed_files"))
+    return similarity.similar_players(rows)
