@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from colscrub.functions.rules import Rule
 from colscrub.operators.quality import chunks, reject_rate_by_file, union_all
-from colscrub.operators.table import col
+from colscrub.operators.table import col, row_print
+from colscrub.plans.scratch import materialise
 from colscrub.profiles import PLAYER_COLUMNS, PLAYER_PROFILE
 
 #: Share, in percent, of a file's distinct rows that an earlier file must hold.
@@ -77,12 +78,8 @@ def feed_version_summary(
 
 
 def _row_ids(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(file_name, row)``: the distinct rows of each file as short ids.  Equal ids
-    mean equal rows: rows that share a hash are told apart by their rank."""
-    texts = rows.select("file_name", F.array(*[col(c) for c in columns]).alias("texts")).distinct()
-    hashed = texts.withColumn("hash", F.xxhash64("texts"))
-    rank = F.dense_rank().over(Window.partitionBy("hash").orderBy("texts"))
-    return hashed.select("file_name", F.struct("hash", rank.alias("rank")).alias("row"))
+    """``(file_name, row)``: the distinct rows of each file as short ids, made where the rows are read."""
+    return materialise(rows.select("file_name", row_print(columns).alias("row")).distinct(), "row-ids")
 
 
 def resent_files(

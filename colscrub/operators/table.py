@@ -14,7 +14,7 @@ all pass through safely, and the original names are restored at the end.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,15 @@ def positional(df: DataFrame) -> tuple[list[str], list[str], DataFrame]:
     return names, keys, df.toDF(*keys)
 
 
+def row_print(names: Sequence[str]) -> Column:
+    """128 bits of the SHA-256 of a row's values, NULLs included: equal for equal rows only.
+
+    Stands for wide rows where they are compared, so that they needn't be shuffled."""
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    values = F.to_json(F.struct(*[col(c).alias(f"c{i}") for i, c in enumerate(names)]), exact)
+    return F.unhex(F.substring(F.sha2(values, 256), 1, 32))
+
+
 def select_column(df: DataFrame, name: str) -> DataFrame:
     """Project one column, untouched."""
     return df.select(col(name))

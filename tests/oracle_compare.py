@@ -36,3 +36,21 @@ def assert_same(spark_df, folder: str, sql: str) -> None:
         only_spark = sorted(set(got) - set(want), key=str)[:5]
         only_sql = sorted(set(want) - set(got), key=str)[:5]
         raise AssertionError(f"rows differ; spark only {only_spark}; sql only {only_sql}")
+
+
+def shuffles_and_joins(spark, build) -> list[str]:
+    """The column types of each shuffle in the plan of ``build()``, and the names of its joins."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        nodes, found = [build()._jdf.queryExecution().executedPlan()], []
+        while nodes:
+            node = nodes.pop()
+            if node.nodeName() == "Exchange":
+                found.append(node.schema().catalogString())
+            elif "Join" in node.nodeName():
+                found.append(node.nodeName())
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+        return found
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from colscrub.operators.deliveries import resent_files
+from colscrub.operators.table import row_print
 from colscrub.plans import queries
 from colscrub.profiles import PLAYER_COLUMNS
+from oracle_compare import shuffles_and_joins
 
 
 def brute_resent(files: dict, held: dict) -> set:
@@ -80,3 +82,14 @@ def test_feed_version_summary(spark, request, which):
         for t in ("player_rows", "midweek_rows")
     )
     assert sum(r.rejected_cells for r in got.values()) == rejected
+
+
+def test_resent_files_compares_short_ids_instead_of_whole_rows(spark, small):
+    shuffled = shuffles_and_joins(spark, lambda: queries.resent_files(spark, small))
+    assert any("row:binary" in x for x in shuffled) and not any("array<string>" in x for x in shuffled)
+
+
+def test_row_print_tells_rows_apart(spark):
+    rows = [("a", None), (None, "a"), ("", "a"), ("null", "a"), ("a", ""), ('a","c1":"', None), ("a", "b"), ("ab", ""), (None, None)]
+    df = spark.createDataFrame([*rows, *rows], "`x.y` string, z string")
+    assert df.select(row_print(df.columns)).distinct().count() == len(rows)
