@@ -8,6 +8,9 @@ Names aren't compared in pairs.  Each name gives the texts that are left without
 letters.  Names that agree without the letter at the same place differ in that letter at most,
 and a name that equals what is left of another is that name with a letter less.  So each
 such group is linked to one of its ids, and a name shared by very many ids gives one link each.
+
+All joins are merge joins.  Both sides grow with the players, and Spark, which judges a table by its
+compressed files, would else send some whole through the driver.
 """
 
 from __future__ import annotations
@@ -55,6 +58,7 @@ def identity_links(players: DataFrame) -> DataFrame:
     whole = named.groupBy(_print("joined", "name").alias("rest")).agg(F.min("id").alias("b"))
     replaced = shorter.groupBy("place", "rest").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b <> last").drop("last")
     same = named.select("id", _print("joined", "name").alias("rest"))
+    whole, replaced = whole.hint("merge"), replaced.hint("merge")
     links = [same.join(whole, "rest"), shorter.join(whole, "rest"), shorter.join(replaced, ["place", "rest"])]
     links = [x.select(F.col("id").alias("a"), "b") for x in links]
     return links[0].union(links[1]).union(links[2]).where("a <> b").distinct()
@@ -67,8 +71,9 @@ def player_identities(players: DataFrame) -> DataFrame:
     An id without a joining date or name is a player of its own."""
     groups = materialise(connected_components(identity_links(players)), "identities").withColumnRenamed("node", "id")
     ids = players.select("id").where("id is not null").distinct()
-    named = ids.join(groups, "id", "left").select("id", F.coalesce("root", "id").alias("player"))
-    return named.join(named.groupBy("player").agg(F.count("*").alias("ids")), "player").select("id", "player", "ids")
+    named = ids.join(groups.hint("merge"), "id", "left").select("id", F.coalesce("root", "id").alias("player"))
+    sizes = named.groupBy("player").agg(F.count("*").alias("ids"))
+    return named.join(sizes.hint("merge"), "player").select("id", "player", "ids")
 
 
 def merged_players(players: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def merged_players(players: DataFrame) -> DataFrame:
 
     NULL and ``''`` aren't known values.  If several ids have one in the same version, the least id's counts."""
     known = {c: F.col(c).isNotNull() & (F.col(c).cast("string") != "") for c in MERGED}
-    rows = players.join(player_identities(players).select("id", "player"), "id")
+    rows = players.join(player_identities(players).select("id", "player").hint("merge"), "id")
     by_version = rows.groupBy("player", "update_version").agg(
         F.collect_set("id").alias("ids"), *[F.min_by(c, F.when(known[c], F.col("id"))).alias(c) for c in MERGED]
     )

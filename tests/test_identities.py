@@ -8,8 +8,9 @@ from itertools import combinations
 
 import pytest
 
-from colscrub.operators.identities import MERGED, merged_players, player_identities
+from colscrub.operators.identities import MERGED, identity_links, merged_players, player_identities
 from colscrub.plans import queries
+from oracle_compare import shuffles_and_joins
 
 DAY = dt.date(2020, 1, 5)
 
@@ -87,3 +88,10 @@ def test_merged_record(spark):
     rows = [row("2", "260002", "Ana B", "x"), row("1", "260002", "Ana B", ""), row("1", "260001", "Anna B", "old"), row("3", "260001", "Zoe", None)]
     out = {r.player: r for r in merged_players(spark.createDataFrame(rows, schema)).collect()}
     assert out["1"].ids == ["1", "2"] and out["1"].team_name == "x" and out["1"].first_version == "260001" and out["3"].team_name is None
+
+
+@pytest.mark.parametrize("job", [identity_links, player_identities, merged_players])
+def test_no_table_of_players_goes_through_the_driver(spark, small, job):
+    players = queries._identified_players(spark, small).localCheckpoint()
+    joins = [x for x in shuffles_and_joins(spark, lambda: job(players)) if "Join" in x]
+    assert joins and set(joins) == {"SortMergeJoin"}
