@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from colscrub import clean_table
 from colscrub.plans import queries
 from colscrub.plans.pipeline import clean_csv_files
+from colscrub.sources import csv_files
 from colscrub.sources.csv_files import read_csv, write_csv
 from colscrub.sources.csv_texts import header_check, read_players_csv
 from oracle_compare import rows
@@ -281,3 +282,12 @@ def test_column_values_of_short_and_repeated_columns(spark):
     assert sorted((tuple(r) for r in column_values(texts).where("rows > 0 or column_name = 'c'").collect()), key=str) == [
         ("x.csv", "a", "1", 2), ("x.csv", "a", "3", 1), ("x.csv", "a", None, 1), ("x.csv", "b", "2", 1), ("x.csv", "b", None, 1), ("y.csv", "c", None, 0),
     ]
+
+
+@pytest.mark.parametrize("single_file, parts", [(False, 4), (True, 1)])
+def test_one_task_writes_files_of_bounded_length(spark, tmp_folder, monkeypatch, single_file, parts):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10, raising=False)
+    table = spark.range(35).select(F.col("id").cast("string")).coalesce(1)
+    write_csv(table, f"{tmp_folder}/out", single_file=single_file)
+    assert len([x for x in os.listdir(f"{tmp_folder}/out") if x.endswith(".csv")]) == parts
+    assert rows(read_csv(spark, f"{tmp_folder}/out").collect()) == rows(table.collect())
