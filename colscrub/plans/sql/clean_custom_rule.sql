@@ -1,5 +1,6 @@
 -- clean_custom_rule: the cleaned player table with euro amounts computed in
 -- 32-bit float arithmetic (value and release_clause in millions, wage in thousands).
+WITH well_formed_urls AS ({well_formed_urls})
 SELECT
   CASE WHEN regexp_matches(trim("index", ' '), '^[ \t\n\x0B\f\r]*[+-]?[0-9]+(\.[0-9]*)?[ \t\n\x0B\f\r]*$') THEN TRY_CAST(regexp_extract(trim("index", ' '), '^[ \t\n\x0B\f\r]*([+-]?[0-9]+)', 1) AS INTEGER) END AS "index",
   CASE WHEN trim("profile_url", ' ') IN (FROM well_formed_urls) THEN trim("profile_url", ' ') END AS "profile_url",
