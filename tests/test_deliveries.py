@@ -84,8 +84,10 @@ def test_feed_version_summary(spark, request, which):
     assert sum(r.rejected_cells for r in got.values()) == rejected
 
 
-def test_resent_files_compares_short_ids_instead_of_whole_rows(spark, small):
-    shuffled = shuffles_and_joins(spark, lambda: queries.resent_files(spark, small))
+def test_resent_files_compares_short_ids_instead_of_whole_rows(spark):
+    files = spark.createDataFrame([("a", dt.datetime(2026, 1, 1)), ("b", dt.datetime(2026, 1, 2))], "file_name string, arrived_at timestamp")
+    rows = spark.createDataFrame([("a", "1", "x"), ("b", "1", "x")], "file_name string, id string, team_name string")
+    shuffled = shuffles_and_joins(spark, lambda: resent_files([(files, rows)], ["id", "team_name"]))
     assert any("row:binary" in x for x in shuffled) and not any("array<string>" in x for x in shuffled)
 
 

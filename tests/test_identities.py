@@ -91,7 +91,9 @@ def test_merged_record(spark):
 
 
 @pytest.mark.parametrize("job", [identity_links, player_identities, merged_players])
-def test_no_table_of_players_goes_through_the_driver(spark, small, job):
-    players = queries._identified_players(spark, small).localCheckpoint()
+def test_no_table_of_players_goes_through_the_driver(spark, job):
+    schema = "id string, update_version string, " + ", ".join(f"{c} {'date' if c == 'joined' else 'string'}" for c in MERGED)
+    rows = [(i, "260001", name, *[DAY if c == "joined" else None for c in MERGED[1:]]) for i, name in (("1", "Ana B"), ("2", "Anna B"))]
+    players = spark.createDataFrame(rows, schema)
     joins = [x for x in shuffles_and_joins(spark, lambda: job(players)) if "Join" in x]
     assert joins and set(joins) == {"SortMergeJoin"}
