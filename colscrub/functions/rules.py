@@ -140,6 +140,16 @@ class BoundedInt(Rule):
         n = t.try_cast("int")
         return F.when(shape & n.between(self.lo, self.hi), n)
 
+    def accepted_texts(self, most: int = 1000) -> list[str]:
+        """Every trimmed text that the rule accepts, or none if there may be more than ``most``.
+
+        Looking a text up among them is faster than parsing it."""
+        lengths, numbers = range(self.min_digits, self.max_digits + 1), range(max(self.lo, 0), self.hi + 1)
+        if 2 * len(lengths) * len(numbers) > most:
+            return []
+        texts = [f"{n:0{length}}" for length in lengths for n in numbers if n < 10**length]
+        return texts + [f"{text}\n" for text in texts]
+
 
 @dataclass(frozen=True)
 class Integer(Rule):

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colscrub.functions.rules import Rule
+from colscrub.functions.rules import BoundedInt, Custom, Rule
 from colscrub.operators.table import col, positional
 from colscrub.operators.value_counts import by_column, raw_value_counts
 from colscrub.profiles import PLAYER_PROFILE
@@ -49,6 +49,18 @@ def rejected(raw: Column, rule: Rule) -> Column:
     return raw.isNotNull() & rule.clean(rule.prepare(raw)).isNull()
 
 
+def _rejected_cells(cells: list[Column], rule: Rule) -> Column:
+    """How many of a row's ``cells`` the rule rejects."""
+    if len(cells) == 1 or isinstance(rule, Custom):  # a custom rule may call Python, which arrays can't
+        return reduce(lambda a, b: a + b, [rejected(c, rule).cast("int") for c in cells])
+    texts = rule.accepted_texts() if isinstance(rule, BoundedInt) else []
+
+    def is_rejected(raw: Column) -> Column:
+        return raw.isNotNull() & ~rule.prepare(raw).isin(texts) if texts else rejected(raw, rule)
+
+    return F.size(F.filter(F.array(*[c.cast("string") for c in cells]), is_rejected))
+
+
 def reject_count_aggregates(
     df: DataFrame, profile: Mapping[str, Rule] = PLAYER_PROFILE
 ) -> tuple[DataFrame, list[Column], list[tuple[str, list[tuple[str, str]]]]]:
@@ -103,12 +115,17 @@ def reject_rate_by_file(
 
     Each row's reject count is computed in the scan; the per-file aggregation
     is partial on the map side, so a file holding a third of the rows still
-    ships one partial row per task.
+    ships one partial row per task.  Cells under the same rule are checked as one
+    array: an expression for each of many columns makes a method too long for
+    Java to compile.
     """
     bound, names, keys, work = _bound(df, profile)
     file_key = keys[names.index(file_column)]
-    flags = [rejected(F.col(key), rule).cast("int") for _, key, rule in bound if rule.can_reject]
-    n = reduce(lambda a, b: a + b, flags, F.lit(0))
+    sharing: dict[Rule, list[Column]] = {}
+    for _, key, rule in bound:
+        if rule.can_reject:
+            sharing.setdefault(rule, []).append(F.col(key))
+    n = reduce(lambda a, b: a + b, [_rejected_cells(cells, rule) for rule, cells in sharing.items()], F.lit(0))
     per_row = work.select(F.col(file_key).alias(file_column), n.alias("n"))
     return per_row.groupBy(file_column).agg(
         F.count(F.lit(1)).alias("rows"),

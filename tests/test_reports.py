@@ -9,7 +9,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from colscrub import clean_table
+from pyspark.sql import functions as F
+
+from colscrub import Custom, clean_table
+from colscrub.functions.rules import AGE, RATING, STARS, TOTAL
+from colscrub.operators import quality
 from colscrub.plans import queries
 from colscrub.profiles import PLAYER_COLUMNS
 
@@ -57,6 +61,31 @@ def test_reject_rate_by_file(spark, frames, which):
     assert got.rejected_cells.sum() == by_column.rejected.sum()
 
 
+def test_reject_rate_by_file_checks_columns_under_one_rule_together(spark, capsys):
+    def checks(columns: int) -> int:
+        names = [f"total_{i}" for i in range(columns)]
+        rows = spark.createDataFrame([("a.csv", *["7"] * columns)], ["file_name", *names])
+        quality.reject_rate_by_file(rows, dict.fromkeys(names, TOTAL)).explain()
+        return capsys.readouterr().out.count("RLIKE")
+
+    assert 0 < checks(9) == checks(2)
+
+
+def test_reject_rate_by_file_takes_custom_python_rules_and_numbers(spark):
+    short = Custom(F.udf(lambda text: text if text and len(text) < 3 else None))
+    rows = spark.createDataFrame([("a.csv", "xx", "xxx", 7, "101"), ("a.csv", None, "x", 7, "7\n")], ["file_name", "a", "b", "c", "d"])
+    got = quality.reject_rate_by_file(rows, {"a": short, "b": short, "c": RATING, "d": RATING}).first()
+    assert (got.rows, got.rows_with_reject, got.rejected_cells) == (2, 1, 2)
+
+
+@pytest.mark.parametrize("rule", [RATING, STARS, AGE])
+def test_accepted_texts_are_those_that_the_rule_keeps(spark, rule):
+    texts = [f"{n:0{length}}{end}" for length in range(1, 5) for n in range(120) for end in ("", "\n", "\n\n", "\r", ".0")]
+    rows = spark.createDataFrame([(t,) for t in {*texts, "", "+5", "-1", "\t5"}], ["text"])
+    kept = rows.where(rule.clean(F.col("text")).isNotNull())
+    assert {r.text for r in kept.collect()} == set(rule.accepted_texts())
+
+
 @pytest.mark.parametrize("which", FOLDERS)
 def test_top_rejected_values(spark, frames, which):
     folder, raw, clean = frames[which]
