@@ -5,9 +5,8 @@ file said in each feed version.  From this it derives the player's history: one
 unbroken run of versions with the same values.  Files may land in any order: one that
 brings an older version late can change, split or join runs that were closed already.
 
-* The state holds a few values per player and version.  It lies in the checkpoint folder with
-  the log of files already taken, so a stopped job goes on where it was.  For many players, keep it
-  in RocksDB (``spark.sql.streaming.stateStore.providerClass``) instead of executor memory.
+* The newest row of each player and version lies in the checkpoint folder, with the log of files
+  already taken, so a stopped job goes on where it was.  Each micro-batch adds what it brings.
 * Each micro-batch adds a revision to the history table, with the whole history of every
   player for whom it changed, and of no other.  Readers take each player's newest revision.  A
   micro-batch that is repeated after a crash writes its own revision again.
@@ -19,42 +18,30 @@ The checkpoint and table folders must be on storage that every node sees.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from colscrub.functions.rules import Rule
 from colscrub.operators.table import clean_table
 from colscrub.profiles import PLAYERS
 
+KEY = ("id", "update_version")
 TRACKED = ("overall_rating", "value", "wage", "team_name")
 #: Of two rows for a player and version, the one that is greater in these columns counts; NULL is least.
 PRECEDENCE = ("arrived_at", "file_name", "index", *TRACKED)
-RUNS = (
-    "array<struct<valid_from: string, valid_to: string, versions: bigint,"
+HISTORY = (
+    "id string, history array<struct<valid_from: string, valid_to: string, versions: bigint,"
     " team_name: string, overall_rating: int, value: double, wage: double>>"
 )
 
 
-def _drop_outdated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The newest row for each player and version of a batch."""
-    for batch in batches:
-        rows = batch.to_pandas().sort_values(list(PRECEDENCE), na_position="first")
-        yield batch.take(pa.array(rows.drop_duplicates(["id", "update_version"], keep="last").index))
-
-
-def _precedence(row: dict) -> list[tuple]:
-    return [(row[c] is not None, row[c]) for c in PRECEDENCE]
-
-
 def history_runs(versions: Mapping[str, dict]) -> list[dict]:
     """The runs of equal values over a player's versions, each valid until the next one starts."""
     runs = []
@@ -66,45 +53,43 @@ def history_runs(versions: Mapping[str, dict]) -> list[dict]:
     return runs
 
 
-def _revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take new rows of a player into the state; give the history if it changed."""
-    versions = json.loads(state.get[0]) if state.exists else {}
-    before = history_runs(versions)
-    for batch in batches:
-        for version, text in zip(batch["update_version"], batch["row"]):
-            row = json.loads(text)
-            if version not in versions or _precedence(row) > _precedence(versions[version]):
-                versions[version] = row
-    state.update((json.dumps(versions),))
-    after = history_runs(versions)
-    if after != before:
-        yield pd.DataFrame({"id": [key[0]], "history": [json.dumps(after)]})
-
-
-def player_history_stream(
+def feed_stream(
     spark: SparkSession,
     source_dir: str,
     schema: StructType,
     profile: Mapping[str, Rule] = PLAYERS,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The stream of changed histories: ``id`` and its ``history``, an array of runs.
+    """The stream of cleaned rows, with the columns that histories need.
 
     The files hold raw feed rows and ``arrived_at``, when their feed file arrived.  Rows without a
     valid id or version name no player and are left out."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", "36500d")
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    rows = reader.parquet(source_dir).select("id", "update_version", *PRECEDENCE)
-    known = clean_table(rows, profile).where("id is not null and update_version is not null").withColumn("arrived_at", F.unix_micros("arrived_at"))
-    newest = known.mapInArrow(_drop_outdated, known.schema)
-    row = F.to_json(F.struct(*PRECEDENCE), {"ignoreNullFields": "false"})
-    changed = (
-        newest.select("id", "update_version", row.alias("row"))
-        .groupBy("id")
-        .applyInPandasWithState(_revise, "id string, history string", "versions string", "update", "NoTimeout")
-    )
-    return changed.select("id", F.from_json("history", RUNS).alias("history"))
+    rows = reader.parquet(source_dir).select(*KEY, *PRECEDENCE)
+    return clean_table(rows, profile).where("id is not null and update_version is not null")
+
+
+def changed_histories(known: DataFrame, revision: int) -> DataFrame:
+    """The whole ``history`` of each ``id`` for whom a revision changed it.
+
+    ``known`` has the newest ``row`` for each player and version of every revision up to that one."""
+    players = known.where(F.col("revision") == revision).select("id").distinct()
+    earlier = F.max(F.when(F.col("revision") < revision, F.col("row"))).alias("earlier")
+    versions = known.join(players, "id", "left_semi").groupBy(*KEY).agg(earlier, F.max("row").alias("row"))
+    told = {x: F.struct(*[F.col(x)[c].alias(c) for c in TRACKED]) for x in ("earlier", "row")}
+    changed = F.col("earlier").isNull() | ~told["earlier"].eqNullSafe(told["row"])
+    version = F.struct("update_version", *[F.col("row")[c].alias(c) for c in TRACKED])
+    histories = versions.groupBy("id").agg(F.collect_list(version).alias("versions"), F.bool_or(changed).alias("changed"))
+    runs = to_arrow_type(StructType.fromDDL(HISTORY)["history"].dataType)
+
+    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            players = [{v.pop("update_version"): v for v in versions} for versions in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(history_runs, players), runs)], names=["id", "history"])
+
+    return histories.where("changed").select("id", "versions").mapInArrow(derive, HISTORY)
 
 
 def start_player_history(
@@ -119,14 +104,18 @@ def start_player_history(
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Start the job.  ``available_now=True`` takes every file present and stops; otherwise it keeps polling."""
-    changed = player_history_stream(spark, source_dir, schema, profile, files_per_trigger)
+    rows = feed_stream(spark, source_dir, schema, profile, files_per_trigger)
+    newest = F.max(F.struct(*PRECEDENCE)).alias("row")
+    newest_dir, stored = f"{checkpoint_dir}/newest", spark.createDataFrame([], rows.schema).groupBy(*KEY).agg(newest).schema
     # An empty first revision, so that the table can be read before any file has landed.
-    spark.createDataFrame([], changed.schema).write.mode("ignore").parquet(f"{table_dir}/revision=-1")
+    spark.createDataFrame([], HISTORY).write.mode("ignore").parquet(f"{table_dir}/revision=-1")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/revision={batch_id}")
+        batch.groupBy(*KEY).agg(newest).write.mode("overwrite").parquet(f"{newest_dir}/revision={batch_id}")
+        known = batch.sparkSession.read.schema(stored).parquet(newest_dir)
+        changed_histories(known, batch_id).write.mode("overwrite").parquet(f"{table_dir}/revision={batch_id}")
 
-    writer = changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from colscrub.streaming.player_history import history_runs, read_player_history, run_player_history
+from colscrub.streaming.player_history import changed_histories, history_runs, read_player_history, run_player_history
 
 SCHEMA = (
     "file_name string, arrived_at timestamp, index string, id string, update_version string,"
@@ -60,3 +60,20 @@ def test_late_files_correct_the_history(spark, tmp_folder):
 
 def test_no_versions_give_no_runs():
     assert history_runs({}) == []
+
+
+def test_only_changed_players_get_a_revision(spark):
+    """A revision can bring a newer row that says the same: the history stays, and isn't written again."""
+    rows = [
+        (0, "1", "260001", 1, "Red"), (1, "1", "260001", 2, "Red"),
+        (0, "2", "260001", 1, "Red"), (1, "2", "260002", 2, "Red"),
+        (0, "3", "260001", 2, "Red"), (1, "3", "260001", 1, "Blue"),
+        (0, "4", "260001", 1, "Red"),
+    ]
+    table = "revision int, id string, update_version string, arrived_at int, team_name string"
+    known = spark.createDataFrame(rows, table).selectExpr(
+        "revision", "id", "update_version",
+        "struct(arrived_at, team_name, 80 as overall_rating, 1.5D as value, 2D as wage) as row",
+    )
+    changed = {r["id"]: [(x.valid_from, x.versions, x.team_name) for x in r["history"]] for r in changed_histories(known, 1).collect()}
+    assert changed == {"2": [("260001", 2, "Red")]}
