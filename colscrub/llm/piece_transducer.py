@@ -25,6 +25,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -42,8 +43,9 @@ from colscrub.llm.common import SLICE_ROWS, map_texts, quoted, read_table
 SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BYTE_PAIR = 1, 2
-#: Words, or pairs of pieces, that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words, or pairs of pieces, that a worker remembers before it starts afresh.  Just below
+#: the size at which Python doubles the table of a dictionary.
+REMEMBERED = 690_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -180,7 +182,7 @@ class PieceTransducer:
 
     @cached_property
     def words(self) -> Remembered:
-        return Remembered(self.shortest_path)
+        return Remembered(self.packed_ids)
 
     @cached_property
     def apart(self) -> Remembered:
@@ -208,10 +210,11 @@ class PieceTransducer:
 
     @cached_property
     def splitter(self) -> re.Pattern:
-        """Cuts normalised text where no piece can span: before spaces, and around
-        line breaks and tabs if no piece holds them."""
+        """Cuts normalised text where no piece can span: before spaces, written in either
+        way, and around line breaks and tabs if no piece holds them."""
         alone = "".join(c for c in "\n\t\r" if not any(c in p for p in self.ids))
-        return re.compile(rf"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if alone else rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        word = rf"[ {SPACE}]*[^ {SPACE}{alone}]+|[ {SPACE}]+"
+        return re.compile(rf"[{alone}]|{word}" if alone else word)
 
     def merged(self, word: str) -> list[str]:
         """A string cut by applying merges, the best score and then the leftmost first."""
@@ -283,6 +286,14 @@ class PieceTransducer:
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in word[end - 1].encode()] if self.byte_ids else [self.unknown]
         return tuple(ids)
 
+    def packed_ids(self, word: str) -> bytes:
+        """The ids of a word whose spaces may still be plain ones.  Many words are remembered,
+        and bytes and plain spaces take the least memory."""
+        return array("i", self.shortest_path(word.replace(" ", SPACE))).tobytes()
+
+    def word_ids(self, text: str) -> list[int]:
+        return memoryview(b"".join(map(self.words.__getitem__, self.splitter.findall(text)))).cast("i").tolist()
+
     def encode(self, text: str | None) -> list[int]:
         if not text:
             return []
@@ -292,14 +303,14 @@ class PieceTransducer:
         text = self.normaliser(text)
         if not text:
             return []
-        text = (SPACE if self.leading_space else "") + text.replace(" ", SPACE)
+        text = (" " if self.leading_space else "") + text
         if self.fixed:
-            cut = self.fixed.split(text)
-            ids = chain.from_iterable([self.ids[part]] if i % 2 else chain.from_iterable(map(self.words.__getitem__, self.splitter.findall(part))) for i, part in enumerate(cut))
+            cut = self.fixed.split(text.replace(" ", SPACE))
+            ids = list(chain.from_iterable([self.ids[part]] if i % 2 else self.word_ids(part) for i, part in enumerate(cut)))
         else:
-            ids = chain.from_iterable(map(self.words.__getitem__, self.splitter.findall(text)))
+            ids = self.word_ids(text)
         if self.byte_ids:
-            return list(ids)
+            return ids
         return [i for before, i in pairwise(chain([None], ids)) if i != self.unknown or before != i]  # a run is one piece
 
     @cached_property

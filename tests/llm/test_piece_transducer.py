@@ -1,6 +1,7 @@
 """Encoding equals the SentencePiece library, and decoding restores the text."""
 
 import random
+import sys
 import zlib
 
 import pytest
@@ -22,6 +23,15 @@ def test_ids_equal_the_library():
         assert own.decode(own.encode(text)) == text
 
 
+def test_remembered_words_take_little_memory():
+    library, own = sentencepiece.SentencePieceProcessor(model_file=default_model()), PieceTransducer.load(default_model())
+    text = "▁plain spaces and▁marks ▁ give the same wxqzjvk ids"
+    assert own.encode(text) == library.encode(text)
+    own = PieceTransducer.load(default_model())
+    own.encode("short words wxqzjvk")
+    assert max(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in own.words.items()) <= 110
+
+
 def changed_model(folder, change):
     """The supplied model with other settings; ``change`` edits its message."""
     message = model_pb2.ModelProto()
