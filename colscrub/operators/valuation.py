@@ -13,9 +13,10 @@ from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from colscrub.operators.quality import chunks
 from colscrub.plans.scratch import materialise
 from colscrub.profiles import RATING_COLUMNS, STAR_COLUMNS, TOTAL_COLUMNS
 
@@ -29,6 +30,16 @@ LEAST_ROWS = 50
 PENALTY = 30
 
 
+def feature_spread(rows: DataFrame) -> dict[str, Row]:
+    """The mean and standard deviation of each feature.
+
+    A few columns at a time: aggregates of all at once make a method too long for Java to compile."""
+    found: dict[str, Row] = {}
+    for columns in chunks(list(FEATURES)):
+        found |= rows.agg(*[F.struct(F.avg(c), F.stddev(c)).alias(c) for c in columns]).first().asDict()
+    return found
+
+
 def market_value_estimates(players: DataFrame) -> DataFrame:
     """For each row of ``players`` (one per id and version) ``value``, its ``estimate`` in the same unit, and their ``ratio``.
 
@@ -36,7 +47,7 @@ def market_value_estimates(players: DataFrame) -> DataFrame:
     known = F.when(F.col("value") > 0, F.log("value"))
     group = F.pmod(F.xxhash64("id"), F.lit(GROUPS))
     rows = materialise(players.select("id", "update_version", "value", *[F.col(c).cast("double").alias(c) for c in FEATURES]).withColumns({"log": known, "group": group}), "valued")
-    spread = rows.agg(*[F.struct(F.avg(c), F.stddev(c)).alias(c) for c in FEATURES]).first()
+    spread = feature_spread(rows)
     scaled = {c: (F.col(c) - spread[c][0]) / (spread[c][1] or 1.0) if spread[c][0] is not None else F.lit(0.0) for c in FEATURES}
     filled = rows.select(
         "id", "update_version", "value", "log", "group",

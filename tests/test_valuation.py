@@ -8,7 +8,7 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
-from colscrub.operators.valuation import market_value_estimates
+from colscrub.operators.valuation import FEATURES, feature_spread, market_value_estimates
 from colscrub.plans import queries
 
 
@@ -37,3 +37,10 @@ def test_few_players(spark, small):
     assert market_value_estimates(few.limit(0)).count() == 0
     alone = market_value_estimates(few.limit(1)).collect()
     assert [(r.estimate, r.ratio) for r in alone] == [(None, None)]
+
+
+def test_spread_of_every_feature(spark):
+    rows = spark.createDataFrame([(1.0,), (3.0,), (None,)], "x double").selectExpr(*[f"x * {i} as {c}" for i, c in enumerate(FEATURES)])
+    spread = feature_spread(rows)
+    assert {c: spread[c][0] for c in FEATURES} == {c: 2.0 * i for i, c in enumerate(FEATURES)}
+    assert all(abs(spread[c][1] - 2**0.5 * i) < 1e-9 for i, c in enumerate(FEATURES))
