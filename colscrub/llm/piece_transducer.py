@@ -43,9 +43,9 @@ from colscrub.llm.common import SLICE_ROWS, map_texts, quoted, read_table
 SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BYTE_PAIR = 1, 2
-#: Words, or pairs of pieces, that a worker remembers before it starts afresh.  Just below
-#: the size at which Python doubles the table of a dictionary.
-REMEMBERED = 690_000
+#: Words, or pairs of pieces, that a worker remembers before it forgets those not used lately.
+#: Just below the size at which Python doubles the table of a dictionary.
+REMEMBERED = 170_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -74,14 +74,24 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 class Remembered(dict):
-    """Results of a function, computed when first asked for."""
+    """Results of a function, computed when first asked for.
 
-    def __init__(self, function: Callable):
+    Once there are ``most``, they become the ``older`` ones and replace those before them.
+    Older results that are asked for again are kept on, so frequent ones stay."""
+
+    def __init__(self, function: Callable, most: int = REMEMBERED):
         super().__init__()
-        self.function = function
+        self.function, self.most = function, most
+        self.older: dict = {}
 
     def __missing__(self, key):
-        value = self[key] = self.function(key)
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.function(key)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
         return value
 
 
@@ -175,6 +185,10 @@ class PieceTransducer:
             node[""] = i
         return root
 
+    @cached_property
+    def longest(self) -> int:
+        return max(map(len, self.ids), default=0)
+
     @cached_property
     def byte_cost(self) -> float:
         """What a character that is no piece costs in a unigram model: more than any piece."""
@@ -236,12 +250,13 @@ class PieceTransducer:
     def arcs(self, word: str, start: int) -> list[tuple[int, int]]:
         """The ways on from a place in a word, the shortest first: where a piece ends and
         its id.  A character that is no piece goes on as its bytes, with id -1."""
-        node, found = self.trie, []
-        for at in range(start, len(word)):
-            if (node := node.get(word[at])) is None:
+        node, found, end = self.trie, [], start
+        for character in word[start : start + self.longest]:
+            if (node := node.get(character)) is None:
                 break
-            if (piece := node.get("")) is not None:
-                found.append((at + 1, piece))
+            end += 1
+            if "" in node:
+                found.append((end, node[""]))
         return found if found and found[0][0] == start + 1 else [(start + 1, -1), *found]
 
     def cheapest_cut(self, word: str) -> list[tuple[int, int]]:
@@ -297,9 +312,6 @@ class PieceTransducer:
     def encode(self, text: str | None) -> list[int]:
         if not text:
             return []
-        for memory in (self.words, self.apart):
-            if len(memory) > REMEMBERED:
-                memory.clear()
         text = self.normaliser(text)
         if not text:
             return []

@@ -9,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from colscrub.llm.piece_transducer import BYTE, UNIGRAM, USER_DEFINED, PieceTransducer, decode_tokens, default_model, document_tokens, encode_texts
+from colscrub.llm.piece_transducer import BYTE, UNIGRAM, USER_DEFINED, PieceTransducer, Remembered, decode_tokens, default_model, document_tokens, encode_texts
 
 TEXTS = ["a  b\nc\t é 漢🙂", "  lead", "trail  ", "", "<s> </s>", "a　b", "\x00\x01", "aaaaaaaaaaaaa       aaa", "ab" * 5000]
 
@@ -32,6 +32,15 @@ def test_remembered_words_take_little_memory():
     assert max(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in own.words.items()) <= 110
 
 
+def test_words_not_used_lately_are_forgotten():
+    asked = []
+    memory = Remembered(lambda word: asked.append(word) or word, most=10)
+    for number in range(100):
+        assert (memory[number], memory["often"]) == (number, "often")
+        assert len(memory) + len(memory.older) <= 20
+    assert asked.count("often") == 1
+
+
 def changed_model(folder, change):
     """The supplied model with other settings; ``change`` edits its message."""
     message = model_pb2.ModelProto()
