@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colscrub.functions.rules import BoundedInt, Custom, Rule
-from colscrub.operators.table import col, positional
+from colscrub.operators.table import col, positional, row_print
 from colscrub.operators.value_counts import by_column, raw_value_counts
 from colscrub.profiles import PLAYER_PROFILE
 
@@ -25,6 +25,9 @@ from colscrub.profiles import PLAYER_PROFILE
 # Columns per narrow chunk in the per-column reports.
 CHUNK_COLUMNS = 8
 
+# Bits that mark repeated keys: 8 MB, however many keys there are.
+KEY_BITS = 2**26
+
 
 def chunks(items: list, size: int = CHUNK_COLUMNS) -> list[list]:
     return [items[i: i + size] for i in range(0, len(items), size)]
@@ -189,22 +192,30 @@ def repeated_ids_per_version(
     ``(key, file)``, which spreads a hot key over many tasks before the final,
     per-key merge of small partial counts.
 
-    Repeated keys are found first, from the two key columns alone, so only their
-    rows are cleaned and shuffled in full.
+    Repeated keys are found first, from the two key columns alone.  Each marks a bit in
+    maps that are small enough for every task to hold, so nearly only their rows are
+    cleaned, and a short print of each is shuffled in place of the row.
     """
     row_cols = [c for c in clean.columns if c != file_column]
     keyed = clean.where(col(id_column).isNotNull() & col(version_column).isNotNull())
-    key = [id_column, version_column]
-    repeated = keyed.groupBy(*[col(c) for c in key]).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-    whole_row = F.struct(*[col(c) for c in row_cols])
+    key = [col(id_column), col(version_column)]
+    bit = F.pmod(F.xxhash64(*key), F.lit(KEY_BITS))
+    repeated = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1).select(bit.alias("bit"))
+    marks = F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("key marks")
+    maps = repeated.groupBy(F.bitmap_bucket_number("bit").alias("key bucket")).agg(marks)
+    place = F.bitmap_bit_position(bit)
+    byte = F.substring(col("key marks"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
     return (
-        keyed.join(repeated, key, "left_semi")
-        .groupBy(col(id_column).alias(id_column), col(version_column).alias(version_column))
+        keyed.join(F.broadcast(maps), (F.bitmap_bucket_number(bit) == col("key bucket")) & marked, "left_semi")
+        .select(*key, row_print(row_cols).alias("row print"), col(file_column).alias("row file"))
+        .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(whole_row).alias("distinct_rows"),
-            F.count_distinct(col(file_column)).alias("files"),
+            F.count_distinct(col("row print")).alias("distinct_rows"),
+            F.count_distinct(col("row file")).alias("files"),
         )
+        .where(F.col("rows") > 1)  # another key may share the bit of a repeated one
     )
 
 

@@ -156,6 +156,21 @@ def test_repeated_ids_per_version(spark, frames, which):
     assert got_rows == sorted(want)
 
 
+def test_repeated_ids_without_shuffling_whole_rows(spark, monkeypatch, capsys):
+    rows = [("1", "a", "x", "f"), ("1", "a", None, "g"), ("1", "a", "x", "g"), ("1", "b", "x", "f"), ("2", "a", "x", "f"), (None, "a", "x", "f")]
+    table = spark.createDataFrame(rows, "id string, update_version string, name string, file_name string")
+    monkeypatch.setattr(quality, "KEY_BITS", 1)  # all keys share a bit
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality.repeated_ids_per_version(table)
+        assert [tuple(row) for row in found.collect()] == [("1", "a", 3, 2, 2)]
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def exact_amount(t: str, unit: str):
     factors = {"K": {"": "0.001", "K": "1", "M": "1000"}, "M": {"": "0.000001", "K": "0.001", "M": "1"}}[unit]
     suffix = t[-1] if t[-1] in "KM" else ""
