@@ -87,6 +87,17 @@ def nearest_in_leaf(players: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(found) if found else pd.DataFrame({"id": ids[:0], "similar_id": ids[:0], "distance": squares[:0]})
 
 
+def nearest_first(near: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest others of each ``id`` by ``rank``.  A pair that several trees found counts once.
+
+    Repeats are dropped by a hash aggregate, which is much faster than to search each list of others for them.
+    Dealing the rows by ``id`` first makes one shuffle do for both aggregates."""
+    pairs = near.repartition("id").groupBy("id", "similar_id").agg(F.min("distance").alias("distance"))
+    others = pairs.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("distance", "similar_id"))).alias("near"))
+    ranked = others.select("id", F.posexplode(F.slice("near", 1, k)).alias("place", "other"))
+    return ranked.select("id", (F.col("place") + 1).alias("rank"), "other.similar_id", "other.distance")
+
+
 def similar_players(players: DataFrame, k: int = 10, leaf: int = LEAF) -> DataFrame:
     """For each id the ``k`` players with the most similar skills: ``rank`` from 1, ``similar_id`` and ``distance``.
 
@@ -113,8 +124,4 @@ def similar_players(players: DataFrame, k: int = 10, leaf: int = LEAF) -> DataFr
 
     leaves = rated.mapInPandas(sort_in, "tree int, leaf long, id string, skills array<double>")
     near = leaves.groupBy("tree", "leaf").applyInPandas(lambda part: nearest_in_leaf(part, k), "id string, similar_id string, distance double")
-    # The same pair can come from several trees.
-    pairs = near.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("distance", "similar_id"))).alias("near"))
-    first = F.filter("near", lambda x, i: F.array_position(F.col("near.similar_id"), x["similar_id"]) == i + 1)
-    ranked = pairs.select("id", F.posexplode(F.slice(first, 1, k)).alias("place", "other"))
-    return ranked.select("id", (F.col("place") + 1).alias("rank"), "other.similar_id", "other.distance")
+    return nearest_first(near, k)

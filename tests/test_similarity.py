@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from colscrub.operators.similarity import SKILLS, similar_players, skill_ratings
+from colscrub.operators.similarity import SKILLS, nearest_first, similar_players, skill_ratings
 from colscrub.plans import queries
 
 
@@ -66,3 +66,10 @@ def test_newest_known_rating_counts(spark):
     players = spark.createDataFrame(made, "id string, update_version string, rating int")
     players = players.select("id", "update_version", *[F.col("rating").alias(c) for c in SKILLS])
     assert {r.id: set(r.skills) for r in skill_ratings(players).collect()} == {"1": {40.0}, "2": {50.0}, "3": {60.0}}
+
+
+def test_pairs_found_by_several_trees_count_once(spark):
+    found = [("a", "b", 2.0), ("a", "c", 1.0), ("a", "b", 2.0), ("a", "b", 2.0000000000000004), ("a", "d", 3.0), ("b", "a", 2.0)]
+    near = spark.createDataFrame(found, "id string, similar_id string, distance double")
+    rows = sorted(tuple(row) for row in nearest_first(near, 2).collect())
+    assert rows == [("a", 1, "c", 1.0), ("a", 2, "b", 2.0), ("b", 1, "a", 2.0)]
